@@ -76,7 +76,8 @@ def topic_window_counts(records: DataFrame) -> DataFrame:
     return counts.select("topic", "window_start", "window_end", "count")
 
 
-def _valid_keys(records: DataFrame) -> DataFrame:
+def valid_keys(records: DataFrame) -> DataFrame:
+    """``(topic, id, created_at)`` of every valid record, repeats included."""
     parsed = valid(parse_records(records, MESSAGE_KEYS))
     return parsed.select(
         "topic",
@@ -163,12 +164,12 @@ def topic_window_counts_of(spark: SparkSession, data_dir: str, topic: str) -> Da
 
 def approx_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct new entities per topic and window, from sketches."""
-    return approx_counts(_valid_keys(_all_records(spark, data_dir)))
+    return approx_counts(valid_keys(_all_records(spark, data_dir)))
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct valid ids carried by each topic."""
-    return approx_distinct(_valid_keys(_all_records(spark, data_dir)))
+    return approx_distinct(valid_keys(_all_records(spark, data_dir)))
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str = "tweet") -> DataFrame:
