@@ -1,9 +1,10 @@
 """First-sighting-wins deduplication, in batch and in streaming.
 
-Batch: ``first_by`` keeps, per key, the row that sorts first. It plans as a
-partial top-1 per key before the shuffle and a final one after it, so a key
-that holds a third of all rows sends at most one row per input partition
-across the network.
+Batch: ``first_by`` keeps, per key, the row that sorts first, as the minimum
+of a struct that leads with the order columns. It aggregates in two phases,
+a partial minimum per key before the shuffle and a final one after it, so a
+key that holds a third of all rows sends at most one row per input
+partition across the network, and no task ever holds a whole group.
 
 Streaming, two forms:
 
@@ -20,22 +21,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RANK = "_first_rank"
+_FIRST_ROW = "_first_row"
 _BATCH_TIME = "_batch_time"
 FIRST = "first"
 
 
-def _cols(cols) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Batch: per distinct ``keys``, the row with the smallest ``order``.
 
-
-def first_by(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Batch: per distinct ``keys``, the row with the smallest ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    Rows tied on ``order`` are told apart by their remaining columns, so the
+    answer does not depend on how the input was split.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    record = F.struct(*[F.col(c) for c in list(order) + rest])
+    first = df.groupBy(*keys).agg(F.min(record).alias(_FIRST_ROW))
+    return first.select(*keys, f"{_FIRST_ROW}.*").select(*df.columns)
 
 
 def dedup_by_id(

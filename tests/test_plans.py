@@ -42,11 +42,11 @@ def test_routing_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in _plan(msgs)
 
 
-def test_first_sighting_limits_each_key_before_the_shuffle(spark, data_dir):
+def test_first_sighting_combines_each_key_before_the_shuffle(spark, data_dir):
     plan = _plan(feed.feed_window_counts(spark, data_dir))
-    partial = plan.find("Partial")
-    exchange = plan.rfind("Exchange hashpartitioning(topic")
-    assert "WindowGroupLimit" in plan and partial > exchange > 0
+    exchange = plan.find("Exchange hashpartitioning(topic#")
+    partial = plan.find("partial_min(struct(file_name")
+    assert 0 < exchange < partial
 
 
 def test_topic_filter_reaches_the_scan(spark, data_dir):
