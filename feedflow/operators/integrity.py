@@ -2,8 +2,10 @@
 
 Nothing enforces the links between the tables: authors seen only inside
 retweets never reach ``users``, and originals need not be stored. These jobs
-find the dangling links and undo repeated writes. Each aggregates before it
-joins, so a hot author or original is one row by the time it is shuffled.
+find the dangling links and undo repeated writes. Both sides of every join
+are aggregated first (counts on one side, distinct ids on the other), so an
+author, original or id that fills a third of a table is one row by the time
+it reaches the join.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ def orphan_tweet_authors(tweets: DataFrame, users: DataFrame) -> DataFrame:
     per_author = (
         tweets.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"))
     )
-    known = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id"))
+    known = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
     return per_author.join(known, "user_id", "left_anti")
 
 
@@ -31,7 +33,7 @@ def orphan_retweet_originals(retweets: DataFrame, tweets: DataFrame) -> DataFram
     # per original, which combines map-side before its own shuffle.
     pairs = retweets.where(F.col("original_id").isNotNull()).select("original_id", "id").distinct()
     per_original = pairs.groupBy("original_id").agg(F.count("id").alias("retweets"))
-    known = tweets.where(F.col("id").isNotNull()).select(F.col("id").alias("original_id"))
+    known = tweets.where(F.col("id").isNotNull()).select(F.col("id").alias("original_id")).distinct()
     return per_original.join(known, "original_id", "left_anti")
 
 

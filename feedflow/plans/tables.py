@@ -88,7 +88,7 @@ def merge_new_rows(spark: SparkSession, new_rows: DataFrame, store: ParquetStore
     and the result is staged before it is appended, so the table is not read
     while it is being written. Returns the number of rows added.
     """
-    known = spark.read.parquet(store.location(table)).where(F.col("id").isNotNull()).select("id")
+    known = spark.read.parquet(store.location(table)).where(F.col("id").isNotNull()).select("id").distinct()
     fresh = new_rows.where(F.col("id").isNotNull()).join(known, "id", "left_anti")
     staging = f"{store.location(table)}-staging-{uuid.uuid4().hex[:12]}"
     fresh.write.mode("overwrite").parquet(staging)

@@ -52,7 +52,8 @@ def read_table(
     - JDBC: one query per range, run in parallel, instead of one connection
       reading the whole table. Bounds come from a min/max query on the server.
     - Parquet: the scan is already split by file and row group; the rows are
-      then range-partitioned on the column so each task holds one key range.
+      then range-partitioned on the column so each task holds one key range
+      (a key too common for one range spills into the next).
     """
     if isinstance(store, JdbcStore):
         if partition_on is None:
@@ -73,7 +74,12 @@ def read_table(
     df = spark.read.parquet(store.location(name))
     if partition_on is None:
         return df
-    return df.repartitionByRange(num_partitions, F.col(partition_on).asc_nulls_first())
+    # The row's position in the scan breaks ties, so the rows of one very
+    # common key, copies included, can spread over neighbouring ranges instead
+    # of filling one task; positions are fixed by the input splits, so a
+    # retried task sees the same ones.
+    tie = F.monotonically_increasing_id()
+    return df.repartitionByRange(num_partitions, F.col(partition_on).asc_nulls_first(), tie)
 
 
 def write_table(df: DataFrame, store, name: str, mode: str = "append") -> None:

@@ -235,12 +235,14 @@ def dedup_stream(
     watermark: tuple[str, str] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Emit each id of ``topic`` once, in append mode, to a file sink.
-
-    Without ``watermark`` the dedup state lasts for the life of the query;
-    with ``(column, delay)`` duplicates are dropped within the delay and the
-    state stays bounded. Which sighting wins within one micro-batch is left
-    to Spark.
+    """Emit each id of ``topic`` once, appending to the table at ``out``.
+
+    Without ``watermark``, state lasts for the life of the query and the
+    emitted record is the id's earliest; the per-id minimum is combined
+    map-side, so a hot id costs one row per partition in the shuffle. With
+    ``(column, delay)``, Spark's ``dropDuplicatesWithinWatermark`` drops
+    repeats that arrive within the delay and keeps state bounded; which
+    sighting wins within one micro-batch is then left to Spark.
     """
     m = F.col(MESSAGE_COL)
     rows = valid_stream(spark, transport, topic).select(
@@ -251,9 +253,21 @@ def dedup_stream(
         "partition",
         "offset",
     )
-    if watermark is not None:
-        # A record whose own time cannot be read is aged by its produce time.
-        rows = rows.withColumn("event_time", F.coalesce(F.col("created_at"), F.col("timestamp")))
+    if watermark is None:
+        firsts = first_sightings(rows, ["id"], RECORD_ORDER, ["user_id", "created_at"])
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            write_batch(new_in_batch(batch, ["id"]).drop("batch_time"), out, batch_id)
+
+        return (
+            firsts.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger))
+            .start()
+        )
+    # A record whose own time cannot be read is aged by its produce time.
+    rows = rows.withColumn("event_time", F.coalesce(F.col("created_at"), F.col("timestamp")))
     deduped = dedup_by_id(rows, watermark=watermark)
     return (
         deduped.writeStream.format("parquet")

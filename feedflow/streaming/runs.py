@@ -97,7 +97,7 @@ def dedup_by_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweet ids emitted once each by the streaming dedup, with their author."""
     out = _scratch(spark, "dedup-stream")
     await_all([jobs.dedup_stream(spark, transport_path(data_dir), "tweet", f"{out}/ids", f"{out}/checkpoint")])
-    return spark.read.parquet(f"{out}/ids").select("id", "user_id")
+    return read_table(spark, f"{out}/ids").select("id", "user_id")
 
 
 def dedup_within_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:

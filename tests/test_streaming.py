@@ -140,5 +140,12 @@ def test_dedup_stream_emits_each_id_once_across_restarts(spark, scratch):
     for batch in DELIVERIES:
         offset = _deliver(spark, transport, batch, offset)
         await_all([jobs.dedup_stream(spark, transport, "tweet", out, f"{scratch}/ck")])
-    ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    ids = sorted(r["id"] for r in read_table(spark, out).collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_watermarked_dedup_keeps_one_of_each_close_repeat(spark, scratch):
+    transport, out = f"{scratch}/topics", f"{scratch}/ids"
+    records(spark, "tweet", DELIVERIES[0] + DELIVERIES[1]).write.parquet(transport)
+    await_all([jobs.dedup_stream(spark, transport, "tweet", out, f"{scratch}/ck", watermark=("event_time", "30 minutes"))])
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
