@@ -241,3 +241,45 @@ def backfill_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_retweet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retweet table built from the feed: one row per retweet."""
     return _backfill_query(spark, data_dir, "retweet")
+
+
+# --- feed audits ------------------------------------------------------------
+
+# Feed files are hourly: feed/<yyyy-MM-dd>/statuses-<HH>-<writer>.jsonl.
+FEED_FILE_HOUR = r"(\d{4}-\d{2}-\d{2})/statuses-(\d{2})-"
+
+
+def file_hour(file_name) -> "F.Column":
+    """The start of the hour a feed file covers, from its name (null if the
+    name does not follow the hourly pattern)."""
+    day = F.regexp_extract(file_name, FEED_FILE_HOUR, 1)
+    hour = F.regexp_extract(file_name, FEED_FILE_HOUR, 2)
+    return F.when(day != "", F.try_to_timestamp(F.concat(day, F.lit(" "), hour, F.lit(" +0000")), F.lit("yyyy-MM-dd HH Z")))
+
+
+def feed_lateness_of(lines: DataFrame) -> DataFrame:
+    """Status lines per whole hours between the status's creation hour and the
+    hour of the file it sits in.
+
+    A watermark shorter than the delays seen here would drop those lines
+    from a streaming count. Lines whose date or file hour cannot be read are
+    counted under a null delay.
+    """
+    s = F.col(STATUS_COL)
+    found = statuses(parse_lines(lines, STATUS_KEYS))
+    created = F.date_trunc("hour", parse_feed_date(s["created_at"]))
+    delay = F.floor((F.unix_seconds(file_hour(F.col("file_name"))) - F.unix_seconds(created)) / 3600).cast("bigint")
+    return found.groupBy(delay.alias("delay_hours")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late status lines arrive: lines per hour of delay behind their creation."""
+    return feed_lateness_of(_lines(spark, data_dir))
+
+
+def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines per feed file and reason, to find the sources of junk."""
+    from feedflow.functions.json import reject_reason
+
+    rejected = feed_rejects(spark, data_dir)
+    return rejected.groupBy("file_name", reject_reason("line").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))

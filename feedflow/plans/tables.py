@@ -197,3 +197,67 @@ def upsert_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         merge_new_rows(spark, new_rows, target, "tweet_copy")
     return spark.read.parquet(target.location("tweet_copy"))
+
+
+# --- stored-table audits -----------------------------------------------------
+
+
+def table_repeats(spark: SparkSession, store, table: str) -> DataFrame:
+    """How one stored table was written: ``rows``; ``repeated_rows``, the rows
+    that repeat an earlier row exactly (retried writes); ``reinserted_ids``,
+    ids written again at a later time (restarts that lost their dedup
+    state); and ``null_id_rows``.
+    """
+    check_table(table)
+    df = scan_table(spark, store, table)
+    # One chain of aggregations, each combined map-side before its shuffle:
+    # identical rows, then writes (id, inserted_at), then ids, then totals.
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    writes = copies.groupBy("id", "inserted_at").agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated")
+    )
+    ids = writes.groupBy("id").agg(
+        F.sum("rows").alias("rows"), F.sum("repeated").alias("repeated"), F.count(F.lit(1)).alias("writes")
+    )
+    totals = ids.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("repeated").alias("repeated_rows"),
+        F.count_if(F.col("id").isNotNull() & (F.col("writes") > 1)).alias("reinserted_ids"),
+        F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("null_id_rows"),
+    )
+    return totals.select(
+        F.lit(table).alias("table"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "repeated_rows", "reinserted_ids", "null_id_rows")],
+    )
+
+
+def stored_table_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried writes and forgotten-state restarts in each stored entity table."""
+    use_utc(spark)
+    store = stored(data_dir)
+    users, tweet, retweet = (table_repeats(spark, store, t) for t in ("users", "tweet", "retweet"))
+    return users.unionByName(tweet).unionByName(retweet)
+
+
+def changelog_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What summing a window changelog would overcount, per topic.
+
+    ``windows``, ``revisions`` and exactly ``repeated_revisions``; the sum of
+    every revision's count next to ``latest_total``, the sum of each window's
+    newest (largest) count, which is the true number of new entities.
+    """
+    use_utc(spark)
+    log_rows = spark.read.parquet(table_path(data_dir, WINDOW_LOG))
+    per_window = log_rows.groupBy("topic", "window_start").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_distinct("count", "window_end").alias("distinct_revisions"),
+        F.sum("count").alias("summed"),
+        F.max("count").alias("latest"),
+    )
+    return per_window.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("revisions").alias("revisions"),
+        F.sum(F.col("revisions") - F.col("distinct_revisions")).alias("repeated_revisions"),
+        F.sum("summed").alias("summed_count"),
+        F.sum("latest").alias("latest_total"),
+    )
