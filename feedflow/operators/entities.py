@@ -52,6 +52,14 @@ def invalid(parsed: DataFrame) -> DataFrame:
     return parsed.where(bad).select("topic", "partition", "offset", "raw")
 
 
+def split_malformed(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: valid records parsed into ``m``, and the others with
+    their raw text. Both come from the same decode expression; quotes in the
+    text are left alone, so apostrophes never break a valid message."""
+    parsed = parse_records(records, schema)
+    return valid(parsed), invalid(parsed)
+
+
 def parse_entity(records: DataFrame, topic: str) -> DataFrame:
     """Valid records of ``topic`` expanded into the topic schema's columns,
     after ``partition`` and ``offset``; ``created_at`` stays the delivered text."""

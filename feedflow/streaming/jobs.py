@@ -25,7 +25,7 @@ from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.schemas import MESSAGE_KEYS, STATUS_KEYS, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 from feedflow.sources.feed import read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
-from feedflow.streaming.sinks import DEFAULT_TRIGGER, add_to_changelog, stream_to_table, write_batch
+from feedflow.streaming.sinks import DEFAULT_TRIGGER, SNAPSHOT_EVERY, add_to_changelog, stream_to_table, write_batch
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 FEED_ORDER = ("file_name", "line_no")
@@ -106,6 +106,7 @@ def count_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> list[StreamingQuery]:
     """Count new entities of one topic per 15-minute window, as a changelog.
 
@@ -125,7 +126,7 @@ def count_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         delta = flatten_window(window_counts(new_in_batch(batch, ["id"])))
-        add_to_changelog(delta, changelog, batch_id)
+        add_to_changelog(delta, changelog, batch_id, snapshot_every=snapshot_every)
 
     main = (
         firsts.writeStream.outputMode("update")
@@ -144,6 +145,7 @@ def feed_window_counts_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the feed's new-entity window counts up to date as files arrive.
 
@@ -158,7 +160,9 @@ def feed_window_counts_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         new = new_in_batch(batch, ["topic", "id"])
         delta = flatten_window(window_counts(new, keys=["topic"]), keys=["topic"])
-        add_to_changelog(delta, changelog, batch_id, keys=["topic"], partition_by=["topic"])
+        add_to_changelog(
+            delta, changelog, batch_id, keys=["topic"], partition_by=["topic"], snapshot_every=snapshot_every
+        )
 
     return (
         firsts.writeStream.outputMode("update")

@@ -74,8 +74,44 @@ def stream_to_table(
     )
 
 
+# A changelog keeps a compacted copy of its latest counts every this many
+# micro-batches, so a micro-batch reads one snapshot and the revisions written
+# since, not the changelog's whole history.
+SNAPSHOT_EVERY = 64
+
+
+def snapshot_path(path: str) -> str:
+    return f"{path.rstrip('/')}_latest"
+
+
+def _latest_before(spark: SparkSession, path: str, batch_id: int, keys: Sequence[str], every: int) -> DataFrame | None:
+    """Latest count per ``keys`` and window over the micro-batches before
+    ``batch_id``: the newest snapshot, plus the revisions written after it."""
+    cols = [*keys, "window_start", "window_end", "count"]
+    covered = (batch_id // every) * every - 1
+    snapshot = None
+    if covered >= 0:
+        try:
+            snapshot = spark.read.parquet(f"{snapshot_path(path)}/{BATCH_COL}={covered}").select(*cols)
+        except AnalysisException:
+            snapshot = None
+    revisions = read_batches(spark, path, before=batch_id)
+    if revisions is not None and snapshot is not None:
+        revisions = revisions.where(F.col(BATCH_COL) > F.lit(covered))
+    parts = [df.select(*cols) for df in (snapshot, revisions) if df is not None]
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys, "window_start").agg(F.max("window_end").alias("window_end"), F.max("count").alias("count"))
+
+
 def add_to_changelog(
-    delta: DataFrame, path: str, batch_id: int, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+    delta: DataFrame,
+    path: str,
+    batch_id: int,
+    keys: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Append the revised counts of the windows a micro-batch changed.
 
@@ -83,13 +119,16 @@ def add_to_changelog(
     each is added to the window's latest count from earlier micro-batches and
     written as a new revision. Counts only grow, so a window's latest
     revision is its largest, and a retried micro-batch, which sees the same
-    earlier revisions, writes the same rows again.
+    earlier revisions, writes the same rows again. Every ``snapshot_every``
+    micro-batches the latest counts of all windows are written to a snapshot
+    next to the changelog (``<path>_latest``), which later micro-batches read
+    instead of the changelog's older revisions.
     """
     spark = delta.sparkSession
-    prior = read_batches(spark, path, before=batch_id)
+    prior = _latest_before(spark, path, batch_id, keys, snapshot_every)
     out = delta
     if prior is not None:
-        latest = prior.groupBy(*keys, "window_start").agg(F.max("count").alias("_prior"))
+        latest = prior.select(*keys, "window_start", F.col("count").alias("_prior"))
         out = delta.join(latest, [*keys, "window_start"], "left").select(
             *keys,
             (F.col("count") + F.coalesce(F.col("_prior"), F.lit(0))).alias("count"),
@@ -97,6 +136,10 @@ def add_to_changelog(
             "window_end",
         )
     write_batch(out.select(*keys, "count", "window_start", "window_end"), path, batch_id, partition_by)
+    if (batch_id + 1) % snapshot_every == 0:
+        current = _latest_before(spark, path, batch_id + 1, keys, snapshot_every)
+        if current is not None:
+            write_batch(current, snapshot_path(path), batch_id)
 
 
 def preview(
@@ -107,13 +150,17 @@ def preview(
     trigger: dict | None = None,
     checkpoint: str | None = None,
     num_rows: int = 20,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Watch a stream: raw records in append mode, aggregates in complete mode.
 
     ``sink`` is ``console`` (prints each micro-batch on the driver's stdout,
     ``num_rows`` at most) or ``memory`` (a queryable in-memory table named
-    ``name``, for small interactive checks only).
+    ``name``, for small interactive checks only). A batch DataFrame is shown
+    once, ``num_rows`` at most, and None is returned.
     """
+    if not df.isStreaming:
+        df.show(num_rows, truncate=False)
+        return None
     writer = df.writeStream.format(sink).outputMode(mode).trigger(**(trigger or DEFAULT_TRIGGER))
     if sink == "console":
         writer = writer.option("truncate", "false").option("numRows", num_rows)

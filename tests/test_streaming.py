@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from feeds import records
 
 from feedflow.operators.windows import latest_counts
@@ -44,12 +45,17 @@ def _deliver(spark, transport: str, batch: list, offset: int) -> int:
     return offset + len(batch)
 
 
-def test_count_stream_changelog_and_latest_counts(spark, scratch):
+@pytest.mark.parametrize("snapshot_every", [64, 2, 1])
+def test_count_stream_changelog_and_latest_counts(spark, scratch, snapshot_every):
     transport, changelog = f"{scratch}/topics", f"{scratch}/tweet_window"
     offset = 0
     for batch in DELIVERIES:
         offset = _deliver(spark, transport, batch, offset)
-        await_all(jobs.count_stream(spark, "tweet", transport, changelog, f"{scratch}/rejects", f"{scratch}/ck"))
+        await_all(
+            jobs.count_stream(
+                spark, "tweet", transport, changelog, f"{scratch}/rejects", f"{scratch}/ck", snapshot_every=snapshot_every
+            )
+        )
     log_rows = read_table(spark, changelog)
     revisions = sorted((r["window_start"].hour, r["count"]) for r in log_rows.collect())
     assert revisions == [(10, 2), (10, 3), (10, 4), (10, 5), (12, 1), (12, 2)]
@@ -149,3 +155,26 @@ def test_watermarked_dedup_keeps_one_of_each_close_repeat(spark, scratch):
     records(spark, "tweet", DELIVERIES[0] + DELIVERIES[1]).write.parquet(transport)
     await_all([jobs.dedup_stream(spark, transport, "tweet", out, f"{scratch}/ck", watermark=("event_time", "30 minutes"))])
     assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
+
+
+def test_split_malformed_separates_good_from_bad(spark):
+    from feedflow.operators.entities import split_malformed
+    from feedflow.schemas import TOPIC_SCHEMAS
+
+    # An apostrophe inside a valid message, and a single-quoted one, both made up.
+    recs = records(spark, "users", [{"id": 1, "name": "O'Made"}, "{'id': 2}"])
+    good, bad = split_malformed(recs, TOPIC_SCHEMAS["users"])
+    assert [r["m"]["name"] for r in good.collect()] == ["O'Made"]
+    assert [r["raw"] for r in bad.collect()] == ["{'id': 2}"]
+
+
+def test_preview_shows_a_stream_on_the_console(spark, scratch, capsys):
+    from feedflow.streaming.sinks import preview
+    from feedflow.sources.topics import read_topic
+
+    records(spark, "tweet", [_tweet(1, 10, 1)]).write.parquet(f"{scratch}/topics")
+    stream = read_topic(spark, f"{scratch}/topics", "tweet", streaming=True).selectExpr("CAST(value AS STRING) AS value")
+    q = preview(stream, checkpoint=f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert preview(stream.sparkSession.range(1)) is None
