@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.schemas import FEED_LINE
-from feedflow.sources.paths import stream_path
+from feedflow.sources.paths import spread, stream_path
 
 
 def read_feed_lines(
@@ -24,9 +24,13 @@ def read_feed_lines(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Feed lines stored as Parquet with ``file_name, line_no, line`` columns."""
+    """Feed lines stored as Parquet with ``file_name, line_no, line`` columns.
+
+    A batch read of a table with few input splits is spread over all task
+    slots, since every line is then decoded as JSON.
+    """
     if not streaming:
-        return spark.read.schema(FEED_LINE).parquet(path)
+        return spread(spark.read.schema(FEED_LINE).parquet(path))
     reader = spark.readStream.schema(FEED_LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -1,9 +1,11 @@
-"""Path helpers for Spark's file sources."""
+"""Helpers for Spark's file sources: watched paths and input spreading."""
 
 from __future__ import annotations
 
 import re
 
+from pyspark.sql import DataFrame
+
 _GLOB_CHARS = re.compile(r"[*?\[\]{}]")
 
 
@@ -19,3 +21,18 @@ def stream_path(path: str) -> str:
     if _GLOB_CHARS.search(path) or "." not in last:
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all task slots when it has fewer input splits.
+
+    Parquet splits at row-group boundaries, so a small table in one or two
+    files yields one or two tasks, and the JSON decoding that follows would
+    run on that many cores. A round-robin repartition to the session's
+    parallelism fixes that; a scan that already has at least as many splits
+    as task slots, which is the case for any large input, is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.schemas import TOPIC_RECORD, check_topic
-from feedflow.sources.paths import stream_path
+from feedflow.sources.paths import spread, stream_path
 
 
 @dataclass(frozen=True)
@@ -80,14 +80,13 @@ def read_topic(
         if not streaming:
             opts.setdefault("endingOffsets", "latest")
         return reader.format("kafka").options(**opts).load()
-    if streaming:
-        reader = spark.readStream.schema(TOPIC_RECORD)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        records = reader.parquet(stream_path(transport.path))
-    else:
-        records = spark.read.schema(TOPIC_RECORD).parquet(transport.path)
-    return records.where(F.col("topic") == F.lit(topic))
+    wanted = F.col("topic") == F.lit(topic)
+    if not streaming:
+        return spread(spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted))
+    reader = spark.readStream.schema(TOPIC_RECORD)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(transport.path)).where(wanted)
 
 
 def read_topics(spark: SparkSession, transport, topics=None, streaming: bool = False) -> DataFrame:
@@ -102,11 +101,10 @@ def read_topics(spark: SparkSession, transport, topics=None, streaming: bool = F
         opts = transport.source_options(",".join(topics), "earliest")
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()
-    if streaming:
-        records = spark.readStream.schema(TOPIC_RECORD).parquet(stream_path(transport.path))
-    else:
-        records = spark.read.schema(TOPIC_RECORD).parquet(transport.path)
-    return records.where(F.col("topic").isin(*topics))
+    wanted = F.col("topic").isin(*topics)
+    if not streaming:
+        return spread(spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted))
+    return spark.readStream.schema(TOPIC_RECORD).parquet(stream_path(transport.path)).where(wanted)
 
 
 def decode_records(records: DataFrame, with_key: bool = False) -> DataFrame:

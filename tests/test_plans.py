@@ -37,11 +37,22 @@ def test_no_python_in_any_plan(spark, data_dir):
 
 
 def test_routing_needs_no_shuffle(spark, data_dir):
-    lines = read_feed_lines(spark, feed_path(data_dir))
+    from feedflow.schemas import FEED_LINE
+
+    lines = spark.read.schema(FEED_LINE).parquet(feed_path(data_dir))
     msgs = routing.messages(statuses(parse_lines(lines)))
     assert "Exchange" not in _plan(msgs)
 
 
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_dir):
+    from feedflow.sources.paths import spread
+
+    lines = read_feed_lines(spark, feed_path(data_dir))
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many
+
+
 def test_first_sighting_combines_each_key_before_the_shuffle(spark, data_dir):
     plan = _plan(feed.feed_window_counts(spark, data_dir))
     exchange = plan.find("Exchange hashpartitioning(topic#")
