@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the batch and streaming queries return.
+"""Expected-result SQL (DuckDB) stating what the batch and streaming queries return.
 
 Each file computes one result straight from the data folder's tables,
 registered as views under their table names, with DuckDB's own JSON and date
@@ -17,5 +17,5 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Every reference SQL file, without its extension."""
+    """Every expected-result SQL file, without its extension."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -1,7 +1,7 @@
 """Batch jobs over topic records: parse, flatten, validate, dedup and count.
 
 These are the batch forms of what the streaming ingest and count jobs do,
-and serve as their reference answers. "First" for a topic record means the
+and give the answers the streaming jobs must reproduce. "First" for a topic record means the
 smallest ``(timestamp, partition, offset)``: produce time, then position.
 """
 

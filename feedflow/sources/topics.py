@@ -36,8 +36,11 @@ class KafkaTransport:
 
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
 
     def source_options(self, topic: str, starting_offsets: str) -> dict:
+        """Reader options: ``min_partitions`` splits large topic partitions into
+        more tasks, so decoding is not limited to the topic's partition count."""
         opts = {f"kafka.{k}": v for k, v in self.options.items()}
         opts.update(
             {
@@ -47,6 +50,8 @@ class KafkaTransport:
                 "startingOffsets": starting_offsets,
             }
         )
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
         return opts
 
     def sink_options(self) -> dict:

@@ -105,6 +105,30 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int, keys: Sequence
     return rows.groupBy(*keys, "window_start").agg(F.max("window_end").alias("window_end"), F.max("count").alias("count"))
 
 
+def stream_to_store(df: DataFrame, store, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch of ``df`` to ``table`` of a table store.
+
+    A Parquet store gets the exactly-once writer of ``stream_to_table``. A
+    JDBC store gets a plain append per micro-batch, which a retried batch
+    repeats; merge such a table on its key, or keep ``batch_id`` in it and
+    delete a batch before rewriting it, where exactly-once matters.
+    """
+    from feedflow.sources.tables import JdbcStore, write_table
+
+    if not isinstance(store, JdbcStore):
+        return stream_to_table(df, store.location(table), checkpoint, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, store, table, mode="append")
+
+    return (
+        df.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 def add_to_changelog(
     delta: DataFrame,
     path: str,

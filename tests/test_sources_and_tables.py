@@ -144,3 +144,22 @@ def test_approximate_counts_stay_within_their_bounds(spark, data_dir):
     distinct = {r["topic"]: r["n"] for r in keys.groupBy("topic").agg(F.count_distinct("id").alias("n")).collect()}
     for r in topics.approx_distinct_ids(spark, data_dir).collect():
         assert abs(r["approx_ids"] - distinct[r["topic"]]) <= 0.03 * distinct[r["topic"]]
+
+
+def test_kafka_min_partitions_splits_reads():
+    assert KafkaTransport("b:9092", min_partitions=64).source_options("users", "earliest")["minPartitions"] == "64"
+    assert "minPartitions" not in KafkaTransport("b:9092").source_options("users", "earliest")
+
+
+def test_stream_to_a_parquet_store_lands_each_record_once(spark, scratch):
+    from feeds import records
+
+    from feedflow.sources.topics import read_topic
+    from feedflow.streaming.sinks import await_all, read_table, stream_to_store
+
+    records(spark, "tweet", [{"id": 1}, {"id": 2}]).write.parquet(f"{scratch}/topics")
+    stream = read_topic(spark, f"{scratch}/topics", "tweet", streaming=True).select("partition", "offset")
+    store = ParquetStore(f"{scratch}/db")
+    await_all([stream_to_store(stream, store, "records", f"{scratch}/ck")])
+    await_all([stream_to_store(stream, store, "records", f"{scratch}/ck")])
+    assert read_table(spark, store.location("records")).count() == 2
