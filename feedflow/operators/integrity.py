@@ -2,10 +2,10 @@
 
 Nothing enforces the links between the tables: authors seen only inside
 retweets never reach ``users``, and originals need not be stored. These jobs
-find the dangling links and undo repeated writes. Both sides of every join
-are aggregated first (counts on one side, distinct ids on the other), so an
-author, original or id that fills a third of a table is one row by the time
-it reaches the join.
+find the dangling links and undo repeated writes. Each audit is a chain of
+aggregations with no join: "missing from the other table" is the union of
+both sides aggregated once per key, so an author, original or id that fills
+a third of a table is combined map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,13 +16,27 @@ from pyspark.sql import functions as F
 from feedflow.operators.dedup import first_by
 
 
+def _missing_from(counts: DataFrame, key: str, value: str, known_ids: DataFrame) -> DataFrame:
+    """Rows of ``counts`` (one per ``key``) whose key is not among ``known_ids``.
+
+    An anti-join written as one aggregation over the union of both sides:
+    each side is combined map-side before the single shuffle on ``key``, so a
+    key that fills a third of either table is one row per input partition by
+    then, and no join strategy or broadcast has to be chosen.
+    """
+    marked = counts.select(key, value, F.lit(False).alias("known")).unionByName(
+        known_ids.select(F.col("id").alias(key), F.lit(None).cast(counts.schema[value].dataType).alias(value), F.lit(True).alias("known"))
+    )
+    merged = marked.groupBy(key).agg(F.max(value).alias(value), F.max("known").alias("known"))
+    return merged.where(~F.col("known") & F.col(value).isNotNull()).select(key, value)
+
+
 def orphan_tweet_authors(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """Tweet authors with no row in ``users``: ``user_id`` and its tweet rows."""
     per_author = (
         tweets.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"))
     )
-    known = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
-    return per_author.join(known, "user_id", "left_anti")
+    return _missing_from(per_author, "user_id", "tweets", users.where(F.col("id").isNotNull()))
 
 
 def orphan_retweet_originals(retweets: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -33,8 +47,7 @@ def orphan_retweet_originals(retweets: DataFrame, tweets: DataFrame) -> DataFram
     # per original, which combines map-side before its own shuffle.
     pairs = retweets.where(F.col("original_id").isNotNull()).select("original_id", "id").distinct()
     per_original = pairs.groupBy("original_id").agg(F.count("id").alias("retweets"))
-    known = tweets.where(F.col("id").isNotNull()).select(F.col("id").alias("original_id")).distinct()
-    return per_original.join(known, "original_id", "left_anti")
+    return _missing_from(per_original, "original_id", "retweets", tweets.where(F.col("id").isNotNull()))
 
 
 def first_inserted(table: DataFrame) -> DataFrame:

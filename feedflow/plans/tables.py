@@ -83,21 +83,31 @@ def merge_new_rows(spark: SparkSession, new_rows: DataFrame, store: ParquetStore
     """Add to ``table`` the rows of ``new_rows`` whose id it does not hold yet.
 
     Stored rows are never rewritten: an id already stored keeps its values,
-    and rows are only appended, so replaying the same input adds nothing. The
-    new rows are anti-joined against the stored ids (one column of the table)
-    and the result is staged before it is appended, so the table is not read
-    while it is being written. Returns the number of rows added.
+    and rows are only appended, so replaying the same input adds nothing.
+    Which ids are new is one aggregation per id over the new rows and the
+    stored ids together (a union, not a join), combined map-side before the
+    shuffle; the result is staged before it is appended, so the table is not
+    read while it is being written. Returns the number of rows added.
     """
-    known = spark.read.parquet(store.location(table)).where(F.col("id").isNotNull()).select("id").distinct()
-    fresh = new_rows.where(F.col("id").isNotNull()).join(known, "id", "left_anti")
+    payload = [c for c in new_rows.columns if c != "id"]
+    row_type = new_rows.select(F.struct(*payload).alias("r")).schema["r"].dataType
+    candidates = new_rows.where(F.col("id").isNotNull()).select(
+        "id", F.struct(*payload).alias("_row"), F.lit(False).alias("_known")
+    )
+    stored_ids = spark.read.parquet(store.location(table)).where(F.col("id").isNotNull()).select(
+        "id", F.lit(None).cast(row_type).alias("_row"), F.lit(True).alias("_known")
+    )
+    merged = candidates.unionByName(stored_ids).groupBy("id").agg(
+        F.min("_row").alias("_row"), F.max("_known").alias("_known")
+    )
+    fresh = merged.where(~F.col("_known") & F.col("_row").isNotNull()).select("id", "_row.*").select(*new_rows.columns)
     staging = f"{store.location(table)}-staging-{uuid.uuid4().hex[:12]}"
     fresh.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     added = staged.count()
     if added:
-        staged.select(*spark.read.parquet(store.location(table)).columns).write.mode("append").parquet(
-            store.location(table)
-        )
+        columns = spark.read.parquet(store.location(table)).columns
+        staged.select(*columns).write.mode("append").parquet(store.location(table))
     return added
 
 

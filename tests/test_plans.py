@@ -71,6 +71,8 @@ def test_window_counts_aggregate_before_the_shuffle(spark, data_dir):
     assert "ReadSchema: struct<id:bigint,created_at:timestamp>" in plan
 
 
-def test_audit_counts_combine_before_joining(spark, data_dir):
-    plan = _plan(tables.orphan_tweet_authors(spark, data_dir))
-    assert "partial_count" in plan
+def test_audits_combine_map_side_and_need_no_join(spark, data_dir):
+    for df in (tables.orphan_tweet_authors(spark, data_dir), tables.orphan_retweet_originals(spark, data_dir)):
+        plan = _plan(df)
+        assert "partial_count" in plan and "partial_max" in plan
+        assert "Join" not in plan
