@@ -3,17 +3,18 @@
 A feed line or topic message is valid when it is strict JSON forming an
 object whose ``id`` is an integer. Spark's JSON reader is lenient by default
 (it accepts single-quoted text), so the options below switch that off. With
-them, ``from_json`` yields a null ``id`` for every invalid input: blank text,
-broken or cut-off JSON, a leading byte-order mark, non-objects, and objects
-whose ``id`` is missing, null or not an integer. A field of the wrong type
-elsewhere in a valid object comes back as null while the row is kept.
+them, ``from_json`` yields a null ``id`` for blank text, broken JSON, a
+leading byte-order mark, non-objects, and objects whose ``id`` is missing,
+null or not an integer. A field of the wrong type elsewhere in a valid
+object comes back as null while the row is kept. A record cut off inside a
+field the schema reads can keep its ``id``; ``decoded_ok`` catches it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Reader options that make from_json accept strict JSON only.
 STRICT_JSON = {
@@ -38,9 +39,42 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Field that from_json fills with the raw text when a record did not decode
+# cleanly, either broken JSON or a field of the wrong type.
+CORRUPT_FIELD = "_corrupt"
+# The same for the syntax-only check, whose schema holds nothing else.
+_WHOLE_FIELD = "_whole_check"
+_WHOLE_SCHEMA = StructType([StructField(_WHOLE_FIELD, StringType(), True)])
+
+
 def parse_json(c, schema: StructType) -> Column:
-    """Decode JSON text with ``schema``; the result's ``id`` is null if invalid."""
-    return F.from_json(_col(c), schema, STRICT_JSON)
+    """Decode JSON text with ``schema`` plus a ``_corrupt`` field, which holds
+    the raw text when the record did not decode cleanly (see ``decoded_ok``)."""
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
+    return F.from_json(_col(c), with_corrupt, {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def is_whole_json(c) -> Column:
+    """Whether text is strict JSON from start to end of its first value.
+
+    Decodes with a schema of no real fields, so every value is skipped and
+    only a syntax error, anywhere in the text, can mark the record corrupt.
+    """
+    opts = {**STRICT_JSON, "columnNameOfCorruptRecord": _WHOLE_FIELD}
+    return F.from_json(_col(c), _WHOLE_SCHEMA, opts)[_WHOLE_FIELD].isNull()
+
+
+def decoded_ok(parsed, text) -> Column:
+    """Whether a struct from ``parse_json`` is a valid record: it has an
+    integer ``id`` and its text is whole JSON.
+
+    A field of the wrong type leaves a partial row marked corrupt, which is
+    still valid; but a record cut off inside a field the schema reads also
+    leaves a partial row, with its ``id``, so marked rows (a small share) get
+    the syntax-only check. Unmarked rows are decoded once.
+    """
+    parsed, text = _col(parsed), _col(text)
+    return parsed["id"].isNotNull() & (parsed[CORRUPT_FIELD].isNull() | is_whole_json(text))
 
 
 def encode_json(c) -> Column:

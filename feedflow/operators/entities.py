@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.dates import to_event_time
-from feedflow.functions.json import decoded_where, parse_json
+from feedflow.functions.json import decoded_ok, decoded_where, parse_json
 from feedflow.schemas import TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 
 # Column holding the parsed message struct after ``parse_records``.
@@ -43,12 +43,12 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
 def valid(parsed: DataFrame) -> DataFrame:
     """Valid records: UTF-8 text that parsed as an object with an integer id."""
     checked = parsed.where(F.col("utf8"))
-    return decoded_where(checked, MESSAGE_COL, lambda m: m["id"].isNotNull()).drop("utf8")
+    return decoded_where(checked, MESSAGE_COL, lambda m: decoded_ok(m, F.col("raw"))).drop("utf8")
 
 
 def invalid(parsed: DataFrame) -> DataFrame:
     """Records that cannot be parsed or carry no id, with their raw text."""
-    bad = ~F.col("utf8") | F.col(f"{MESSAGE_COL}.id").isNull()
+    bad = ~F.col("utf8") | ~F.coalesce(decoded_ok(F.col(MESSAGE_COL), F.col("raw")), F.lit(False))
     return parsed.where(bad).select("topic", "partition", "offset", "raw")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.dates import normalize_created_at, parse_feed_date
-from feedflow.functions.json import encode_json
+from feedflow.functions.json import CORRUPT_FIELD, encode_json
 from feedflow.operators.statuses import STATUS_COL, is_retweet, is_status
 from feedflow.schemas import FEED_REJECTS_TOPIC, ORIGINAL_FIELDS, USER_FIELDS
 from feedflow.sources.topics import provenance_headers
@@ -58,7 +58,7 @@ def tweet_payload() -> Column:
 
 def retweet_payload() -> Column:
     """Struct of the whole retweet, dates normalised as on the topic, or null."""
-    whole = _with_normal_date(_s(), nested_user=True)
+    whole = _with_normal_date(_s().dropFields(CORRUPT_FIELD), nested_user=True)
     whole = whole.withField(
         "retweeted_status.created_at", normalize_created_at(_s("retweeted_status.created_at"))
     )

@@ -21,8 +21,12 @@ def _optimized(df) -> str:
 
 
 def test_each_feed_line_is_decoded_once(spark, data_dir):
+    # The full decode appears once; the syntax-only check runs only on the
+    # few lines the decode marks as corrupt.
     for df in (feed.feed_window_counts(spark, data_dir), feed.read_statuses(spark, data_dir)):
-        assert len(re.findall(r"from_json\(", _optimized(df))) == 1
+        plan = _optimized(df)
+        assert len(re.findall(r"from_json\(", plan)) == 2
+        assert len(re.findall(r"OR isnull\(from_json\(StructField\(_whole_check", plan)) == 1
 
 
 def test_no_python_in_any_plan(spark, data_dir):

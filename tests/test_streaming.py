@@ -101,12 +101,13 @@ def test_ingest_equals_the_batch_answer(spark, data_dir, scratch):
 def test_invalid_records_go_to_rejects_with_raw_text(spark, scratch):
     transport, table, rejects = f"{scratch}/topics", f"{scratch}/tweet", f"{scratch}/rejects"
     # Broken messages made up for the test.
-    batch = [_tweet(1, 10, 1), "{'id': 2}", None, "[1]", '{"text": "no id"}', _tweet(3, 10, 2, retweet_count="x")]
+    cut = '{"id": 4, "user": {"id": 104, "name": "cut off'
+    batch = [_tweet(1, 10, 1), "{'id': 2}", None, "[1]", '{"text": "no id"}', _tweet(3, 10, 2, retweet_count="x"), cut]
     records(spark, "tweet", batch).write.parquet(transport)
     await_all(jobs.ingest(spark, "tweet", transport, table, rejects, f"{scratch}/ck"))
     assert sorted(r["id"] for r in read_table(spark, table).collect()) == [1, 3]
     raws = sorted((r["raw"] or "<null>") for r in spark.read.parquet(rejects).collect())
-    assert raws == sorted(["{'id': 2}", "<null>", "[1]", '{"text": "no id"}'])
+    assert raws == sorted(["{'id': 2}", "<null>", "[1]", '{"text": "no id"}', cut])
 
 
 def test_unknown_topic_fails_before_any_query_starts(spark, scratch):
