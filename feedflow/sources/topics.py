@@ -31,12 +31,15 @@ class KafkaTransport:
     """Topics on a Kafka cluster.
 
     ``options`` are passed through as ``kafka.*`` settings (security, client
-    ids). Needs the ``spark-sql-kafka-0-10`` package for Scala 2.13.
+    ids); ``reader_options`` go to the source as they are (for example
+    ``maxOffsetsPerTrigger`` to cap a micro-batch, or ``failOnDataLoss``).
+    Needs the ``spark-sql-kafka-0-10`` package for Scala 2.13.
     """
 
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
     min_partitions: int | None = None
+    reader_options: dict = field(default_factory=dict)
 
     def source_options(self, topic: str, starting_offsets: str) -> dict:
         """Reader options: ``min_partitions`` splits large topic partitions into
@@ -52,6 +55,7 @@ class KafkaTransport:
         )
         if self.min_partitions:
             opts["minPartitions"] = str(self.min_partitions)
+        opts.update({k: str(v) for k, v in self.reader_options.items()})
         return opts
 
     def sink_options(self) -> dict:

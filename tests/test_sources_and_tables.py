@@ -163,3 +163,8 @@ def test_stream_to_a_parquet_store_lands_each_record_once(spark, scratch):
     await_all([stream_to_store(stream, store, "records", f"{scratch}/ck")])
     await_all([stream_to_store(stream, store, "records", f"{scratch}/ck")])
     assert read_table(spark, store.location("records")).count() == 2
+
+
+def test_kafka_reader_options_pass_through():
+    opts = KafkaTransport("b:9092", reader_options={"maxOffsetsPerTrigger": 1000}).source_options("tweet", "earliest")
+    assert opts["maxOffsetsPerTrigger"] == "1000"
