@@ -179,3 +179,17 @@ def test_preview_shows_a_stream_on_the_console(spark, scratch, capsys):
     q.awaitTermination()
     assert q.exception() is None
     assert preview(stream.sparkSession.range(1)) is None
+
+
+def test_stamped_rows_share_one_time_inside_the_run(spark, data_dir):
+    import datetime as dt
+
+    from feedflow.plans import topics
+
+    before = dt.datetime.now(dt.timezone.utc)
+    rows = topics.stamp_inserted_at_query(spark, data_dir).collect()
+    after = dt.datetime.now(dt.timezone.utc)
+    stamps = {r["inserted_at"] for r in rows}
+    assert len(stamps) == 1 and None not in stamps
+    stamp = stamps.pop().replace(tzinfo=dt.timezone.utc)
+    assert before - dt.timedelta(seconds=1) <= stamp <= after
