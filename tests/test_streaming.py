@@ -186,10 +186,9 @@ def test_stamped_rows_share_one_time_inside_the_run(spark, data_dir):
 
     from feedflow.plans import topics
 
-    before = dt.datetime.now(dt.timezone.utc)
-    rows = topics.stamp_inserted_at_query(spark, data_dir).collect()
-    after = dt.datetime.now(dt.timezone.utc)
-    stamps = {r["inserted_at"] for r in rows}
+    before = dt.datetime.now(dt.timezone.utc).timestamp()
+    rows = topics.stamp_inserted_at_query(spark, data_dir).selectExpr("unix_micros(inserted_at) AS t").collect()
+    after = dt.datetime.now(dt.timezone.utc).timestamp()
+    stamps = {r["t"] for r in rows}
     assert len(stamps) == 1 and None not in stamps
-    stamp = stamps.pop().replace(tzinfo=dt.timezone.utc)
-    assert before - dt.timedelta(seconds=1) <= stamp <= after
+    assert before - 1 <= stamps.pop() / 1e6 <= after
