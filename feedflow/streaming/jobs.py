@@ -23,7 +23,7 @@ from feedflow.operators.entities import MESSAGE_COL, entity_columns, invalid, pa
 from feedflow.operators.statuses import parse_lines, rejects, status_columns, statuses
 from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.schemas import MESSAGE_KEYS, STATUS_KEYS, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
-from feedflow.sources.feed import read_feed_lines
+from feedflow.sources.feed import read_feed_files, read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
 from feedflow.streaming.sinks import DEFAULT_TRIGGER, SNAPSHOT_EVERY, add_to_changelog, stream_to_table, write_batch
 
@@ -35,6 +35,14 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or DEFAULT_TRIGGER
 
 
+def _feed_stream(spark: SparkSession, feed: str, raw_files: bool, max_files_per_trigger: int | None) -> DataFrame:
+    """Feed lines as a stream: a Parquet table of lines, or raw ``.jsonl``
+    files under ``feed`` when ``raw_files`` is set."""
+    if raw_files:
+        return read_feed_files(spark, feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return read_feed_lines(spark, feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+
 def _topic_stream(spark, transport, topic, schema, max_files_per_trigger=None) -> DataFrame:
     records = read_topic(spark, transport, topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return parse_records(records, schema)
@@ -146,6 +154,7 @@ def feed_window_counts_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
+    raw_files: bool = False,
 ) -> StreamingQuery:
     """Keep the feed's new-entity window counts up to date as files arrive.
 
@@ -153,7 +162,7 @@ def feed_window_counts_stream(
     the windows whose count changed to ``changelog``, partitioned by topic
     (one changelog per topic).
     """
-    lines = read_feed_lines(spark, feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
     sightings = routing.entity_sightings(statuses(parse_lines(lines, STATUS_KEYS)))
     firsts = first_sightings(sightings, ["topic", "id"], FEED_ORDER, ["created_at"])
 
@@ -180,6 +189,7 @@ def split_feed_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    raw_files: bool = False,
 ) -> StreamingQuery:
     """Split feed files into topic messages as they arrive.
 
@@ -187,7 +197,7 @@ def split_feed_stream(
     included (to the ``feed_rejects`` topic). On the file transport each line
     is published once, even across restarts.
     """
-    lines = read_feed_lines(spark, feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
     routed = routing.with_provenance(routing.route_lines(parse_lines(lines)))
     return publish_stream(routed, transport, checkpoint, _trigger(trigger))
 
@@ -200,13 +210,14 @@ def read_statuses_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    raw_files: bool = False,
 ) -> StreamingQuery:
     """Decode feed files into statuses as they land, setting rejects aside.
 
     Both outputs come from one read of each micro-batch, which is cached for
     the two writes; each write replaces only its own micro-batch's partition.
     """
-    lines = read_feed_lines(spark, feed, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).persist()

@@ -192,3 +192,32 @@ def test_stamped_rows_share_one_time_inside_the_run(spark, data_dir):
     stamps = {r["t"] for r in rows}
     assert len(stamps) == 1 and None not in stamps
     assert before - 1 <= stamps.pop() / 1e6 <= after
+
+
+def test_raw_feed_files_stream_through_the_split_once_each(spark, scratch):
+    import json
+    from pathlib import Path
+
+    from feeds import status
+
+    from feedflow.plans.feed import published_messages
+
+    root = Path(scratch) / "feed"
+    (root / "2020-03-02").mkdir(parents=True)
+
+    def land(name, objs):
+        # Invented feed files, one JSON status (or a broken line) per line.
+        text = "\n".join(o if isinstance(o, str) else json.dumps(o) for o in objs) + "\n"
+        (root / "2020-03-02" / name).write_text(text, encoding="utf-8")
+
+    transport, ck = f"{scratch}/topics", f"{scratch}/ck"
+    land("statuses-10-w00.jsonl", [status(1), "{oops", status(2, original=status(1))])
+    await_all([jobs.split_feed_stream(spark, str(root), transport, ck, raw_files=True)])
+    land("statuses-11-w00.jsonl", [status(3)])
+    await_all([jobs.split_feed_stream(spark, str(root), transport, ck, raw_files=True)])
+    got = sorted((r["file_name"], r["line_no"], r["topic"]) for r in published_messages(spark, transport).collect())
+    f10, f11 = "2020-03-02/statuses-10-w00.jsonl", "2020-03-02/statuses-11-w00.jsonl"
+    assert got == sorted([(f10, 0, "users"), (f10, 0, "tweet"), (f10, 2, "users"), (f10, 2, "tweet"),
+                          (f10, 2, "retweet"), (f11, 0, "users"), (f11, 0, "tweet")])
+    dead = [r["value"].decode() for r in spark.read.parquet(transport).where("topic = 'feed_rejects'").collect()]
+    assert dead == ["{oops"]
