@@ -78,7 +78,10 @@ def read_statuses(lines: DataFrame, schema: StructType = STATUS) -> tuple[DataFr
     """Decode feed lines into ``(statuses, rejects)``.
 
     ``statuses`` has the flat status view; ``rejects`` holds the raw lines
-    that are not statuses. Both come from one decode of the lines.
+    that are not statuses. Both use the same decode expression; writing both
+    in one pass is a matter of caching a bounded input (as the streaming
+    reader does per micro-batch) or of routing rejects to their own topic
+    (as the feed split does).
     """
     parsed = parse_lines(lines, schema)
     return status_columns(statuses(parsed)), rejects(parsed)
