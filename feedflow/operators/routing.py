@@ -130,14 +130,19 @@ def extract_retweets(statuses: DataFrame) -> DataFrame:
     )
 
 
-def original_of() -> Column:
-    """The original a status carries: the embedded one for a retweet, else itself."""
-    return F.when(is_retweet(), _s("retweeted_status")).otherwise(_original_of_status())
+def original_of(fields=ORIGINAL_FIELDS) -> Column:
+    """The original a status carries: the embedded one for a retweet, else
+    itself, as a struct of ``fields`` (which the decoded schema must hold on
+    both the status and its embedded original)."""
+    embedded = _s("retweeted_status")
+    return F.when(is_retweet(), F.struct(*[embedded[f].alias(f) for f in fields])).otherwise(
+        F.struct(*[_s(f).alias(f) for f in fields])
+    )
 
 
-def extract_tweets(statuses: DataFrame) -> DataFrame:
+def extract_tweets(statuses: DataFrame, fields=ORIGINAL_FIELDS) -> DataFrame:
     """One original per status, as this sighting carries it."""
-    o = original_of()
+    o = original_of(fields)
     return statuses.select(
         "file_name",
         "line_no",

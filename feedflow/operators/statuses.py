@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedflow.functions.dates import parse_feed_date
 from feedflow.functions.json import decoded_ok, decoded_where, parse_json, reject_reason
-from feedflow.schemas import STATUS
+from feedflow.schemas import STATUS, STATUS_VIEW
 
 # Column holding the decoded status struct after ``parse_lines``.
 STATUS_COL = "s"
@@ -74,7 +74,7 @@ def status_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_statuses(lines: DataFrame, schema: StructType = STATUS) -> tuple[DataFrame, DataFrame]:
+def read_statuses(lines: DataFrame, schema: StructType = STATUS_VIEW) -> tuple[DataFrame, DataFrame]:
     """Decode feed lines into ``(statuses, rejects)``.
 
     ``statuses`` has the flat status view; ``rejects`` holds the raw lines

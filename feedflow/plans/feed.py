@@ -26,7 +26,20 @@ from feedflow.operators.statuses import (
 )
 from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.plans.layout import feed_path
-from feedflow.schemas import FEED_REJECTS_TOPIC, STATUS_KEYS, TABLE_COLUMNS, TOPICS, check_topic
+from feedflow.schemas import (
+    AUTHOR_MESSAGE,
+    AUTHOR_VIEW,
+    ENTITY_ORIGINAL_FIELDS,
+    ENTITY_VIEWS,
+    FEED_REJECTS_TOPIC,
+    ORIGINAL_VIEW,
+    ORIGINAL_VIEW_FIELDS,
+    STATUS_KEYS,
+    STATUS_VIEW,
+    TABLE_COLUMNS,
+    TOPICS,
+    check_topic,
+)
 from feedflow.session import scratch_dir, use_utc
 from feedflow.sources.feed import read_feed_lines
 from feedflow.sources.tables import ParquetStore, write_table
@@ -76,7 +89,7 @@ def _entity_rows(parsed: DataFrame, topic: str) -> DataFrame:
         entity = s["user"]
         extra = {}
     elif topic == "tweet":
-        entity = routing.original_of()
+        entity = routing.original_of(ENTITY_ORIGINAL_FIELDS)
         extra = {"user_id": entity["user"]["id"]}
     else:
         found = found.where(is_retweet())
@@ -106,7 +119,7 @@ def backfill(lines: DataFrame, topic: str, store, rejects_to: str | None = None)
     written (replacing it) to ``store``; rejected lines go to ``rejects_to``.
     """
     check_topic(topic)
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, ENTITY_VIEWS[topic])
     write_table(_entity_rows(parsed, topic), store, topic, mode="overwrite")
     if rejects_to is not None:
         rejects(parsed).write.mode("append").parquet(rejects_to)
@@ -147,7 +160,7 @@ def topic_message_counts_of(lines: DataFrame) -> DataFrame:
 
 def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line decoded as one status; non-status lines left out."""
-    found, _ = decode_statuses(_lines(spark, data_dir))
+    found, _ = decode_statuses(_lines(spark, data_dir), STATUS_VIEW)
     return found
 
 
@@ -168,7 +181,7 @@ def route_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level author of every status, repeats included."""
-    return routing.extract_users(statuses(parse_lines(_lines(spark, data_dir))))
+    return routing.extract_users(statuses(parse_lines(_lines(spark, data_dir), AUTHOR_VIEW)))
 
 
 def extract_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +191,8 @@ def extract_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One original per status: the embedded one for a retweet, else the status."""
-    return routing.extract_tweets(statuses(parse_lines(_lines(spark, data_dir))))
+    lines = _lines(spark, data_dir)
+    return routing.extract_tweets(statuses(parse_lines(lines, ORIGINAL_VIEW)), ORIGINAL_VIEW_FIELDS)
 
 
 def normalize_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +202,7 @@ def normalize_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status author as the JSON message the users topic carries."""
-    return routing.encode_users(statuses(parse_lines(_lines(spark, data_dir))))
+    return routing.encode_users(statuses(parse_lines(_lines(spark, data_dir), AUTHOR_MESSAGE)))
 
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,62 @@ STATUS_KEYS = StructType(
     list(_KEYED_ORIGINAL.fields) + [StructField("retweeted_status", _KEYED_ORIGINAL, True)]
 )
 
+def narrow(schema: StructType, paths) -> StructType:
+    """The part of ``schema`` that holds the dotted ``paths``, in schema order.
+
+    Decoding only the fields a job reads saves conversion work on every line;
+    a path naming a whole struct keeps all of it.
+    """
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        head, _, rest = path.partition(".")
+        wanted.setdefault(head, []).append(rest)
+    fields = []
+    for f in schema.fields:
+        if f.name not in wanted:
+            continue
+        subs = wanted[f.name]
+        if isinstance(f.dataType, StructType) and all(subs):
+            fields.append(StructField(f.name, narrow(f.dataType, subs), f.nullable))
+        else:
+            fields.append(f)
+    return StructType(fields)
+
+
+def _both(*paths: str) -> list[str]:
+    """Each path on the status and on its embedded original."""
+    return list(paths) + [f"retweeted_status.{p}" for p in paths]
+
+
+# What the flat status view reads.
+STATUS_VIEW = narrow(
+    STATUS,
+    ["created_at", "id", "text", "lang", "retweet_count", "favorite_count", "user.id", "retweeted_status.id"],
+)
+# What the author view reads.
+AUTHOR_VIEW = narrow(
+    STATUS, ["id", "user.id", "user.name", "user.screen_name", "user.followers_count", "user.created_at"]
+)
+# What the users-topic message needs: the author's 13 fields.
+AUTHOR_MESSAGE = narrow(STATUS, ["id", "user"])
+# What the originals view reads, on the status and its embedded original.
+ORIGINAL_VIEW_FIELDS = ("created_at", "id", "text", "retweet_count", "user")
+ORIGINAL_VIEW = narrow(STATUS, _both("created_at", "id", "text", "retweet_count", "user.id"))
+# What each entity table built from the feed reads.
+ENTITY_VIEWS = {
+    "users": AUTHOR_MESSAGE,
+    "tweet": narrow(
+        STATUS,
+        _both("created_at", "id", "text", "retweet_count", "favorite_count", "lang", "retweeted", "user.id"),
+    ),
+    "retweet": narrow(
+        STATUS,
+        ["created_at", "id", "text", "retweet_count", "favorite_count", "lang", "retweeted", "user.id",
+         "retweeted_status.id"],
+    ),
+}
+ENTITY_ORIGINAL_FIELDS = ("created_at", "id", "text", "retweet_count", "favorite_count", "lang", "retweeted", "user")
+
 # The part of a topic message the window counts read.
 MESSAGE_KEYS = StructType(_fields(("id", _L), ("created_at", _S)))
 

@@ -22,7 +22,7 @@ from feedflow.operators.dedup import dedup_by_id, first_sightings, new_in_batch
 from feedflow.operators.entities import MESSAGE_COL, entity_columns, invalid, parse_records, valid
 from feedflow.operators.statuses import parse_lines, rejects, status_columns, statuses
 from feedflow.operators.windows import flatten_window, window_counts
-from feedflow.schemas import MESSAGE_KEYS, STATUS_KEYS, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
+from feedflow.schemas import MESSAGE_KEYS, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 from feedflow.sources.feed import read_feed_files, read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
 from feedflow.streaming.sinks import DEFAULT_TRIGGER, SNAPSHOT_EVERY, add_to_changelog, stream_to_table, write_batch
@@ -220,7 +220,7 @@ def read_statuses_stream(
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_lines(batch, STATUS_VIEW).persist()
         try:
             write_batch(status_columns(statuses(parsed)), table, batch_id)
             write_batch(rejects(parsed), rejects_to, batch_id)
