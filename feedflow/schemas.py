@@ -96,6 +96,9 @@ STATUS_FIELDS = tuple(STATUS.fieldNames())
 
 _ID_ONLY = StructType(_fields(("id", _L)))
 
+# The only field whether a record is valid depends on.
+RECORD_ID = _ID_ONLY
+
 # The part of a status that says which entities it carries and when each was
 # created; jobs that only route or count read this much of each line.
 _KEYED_USER = StructType(_fields(("id", _L), ("created_at", _S)))

@@ -22,7 +22,7 @@ from feedflow.operators.dedup import dedup_by_id, first_sightings, new_in_batch
 from feedflow.operators.entities import MESSAGE_COL, entity_columns, invalid, parse_records, valid
 from feedflow.operators.statuses import parse_lines, rejects, status_columns, statuses
 from feedflow.operators.windows import flatten_window, window_counts
-from feedflow.schemas import MESSAGE_KEYS, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
+from feedflow.schemas import MESSAGE_KEYS, RECORD_ID, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 from feedflow.sources.feed import read_feed_files, read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
 from feedflow.streaming.sinks import DEFAULT_TRIGGER, SNAPSHOT_EVERY, add_to_changelog, stream_to_table, write_batch
@@ -48,12 +48,24 @@ def _topic_stream(spark, transport, topic, schema, max_files_per_trigger=None) -
     return parse_records(records, schema)
 
 
-def start_rejects(parsed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write invalid records with their raw text to the table at ``path``.
+def start_rejects(
+    spark: SparkSession,
+    transport,
+    topic: str,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Write the invalid records of ``topic``, with their raw text, to the
+    table at ``path``.
 
-    Spark's file sink commits each micro-batch in its log, so every reject
-    lands exactly once across restarts.
+    Validity depends only on the id and on the text being whole JSON, so
+    this query decodes nothing but the id. Spark's file sink commits each
+    micro-batch in its log, so every reject lands exactly once across
+    restarts.
     """
+    parsed = _topic_stream(spark, transport, topic, RECORD_ID, max_files_per_trigger)
     return (
         invalid(parsed)
         .writeStream.format("parquet")
@@ -102,7 +114,8 @@ def ingest(
         .trigger(**_trigger(trigger))
         .start()
     )
-    return [main, start_rejects(parsed, rejects_to, f"{checkpoint}/rejects", trigger)]
+    rejects = start_rejects(spark, transport, topic, rejects_to, f"{checkpoint}/rejects", trigger, max_files_per_trigger)
+    return [main, rejects]
 
 
 def count_stream(
@@ -143,7 +156,8 @@ def count_stream(
         .trigger(**_trigger(trigger))
         .start()
     )
-    return [main, start_rejects(parsed, rejects_to, f"{checkpoint}/rejects", trigger)]
+    rejects = start_rejects(spark, transport, topic, rejects_to, f"{checkpoint}/rejects", trigger, max_files_per_trigger)
+    return [main, rejects]
 
 
 def feed_window_counts_stream(

@@ -221,3 +221,16 @@ def test_raw_feed_files_stream_through_the_split_once_each(spark, scratch):
                           (f10, 2, "retweet"), (f11, 0, "users"), (f11, 0, "tweet")])
     dead = [r["value"].decode() for r in spark.read.parquet(transport).where("topic = 'feed_rejects'").collect()]
     assert dead == ["{oops"]
+
+
+def test_streamed_rejects_equal_the_batch_rejects(spark, data_dir, scratch):
+    from oracle import spark_rows, sql_rows
+
+    from feedflow.plans.layout import transport_path
+    from feedflow.plans.sql import load
+
+    rejects = f"{scratch}/rejects"
+    await_all(jobs.ingest(spark, "tweet", transport_path(data_dir), f"{scratch}/t", rejects, f"{scratch}/ck"))
+    got = sorted(spark_rows(spark.read.parquet(rejects).select("topic", "partition", "offset", "raw")), key=repr)
+    _, expected = sql_rows(data_dir, load("topic_rejects"))
+    assert got == sorted((r for r in expected if r[0] == "tweet"), key=repr)
