@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from feedflow.functions.dates import parse_feed_date
 from feedflow.operators import routing
@@ -18,6 +19,7 @@ from feedflow.operators.entities import stamp_inserted_at
 from feedflow.operators.statuses import (
     STATUS_COL,
     is_retweet,
+    is_status,
     parse_lines,
     read_statuses as decode_statuses,
     reject_reasons as count_reasons,
@@ -80,10 +82,9 @@ def published_messages(spark: SparkSession, transport, topics=TOPICS) -> DataFra
     )
 
 
-def _entity_rows(parsed: DataFrame, topic: str) -> DataFrame:
-    """First-sighting rows of one entity table, from parsed feed lines."""
+def entity_rows(found: DataFrame, topic: str) -> DataFrame:
+    """First-sighting rows of one entity table, from decoded statuses."""
     s = F.col(STATUS_COL)
-    found = statuses(parsed)
     if topic == "users":
         found = found.where(s["user"].isNotNull())
         entity = s["user"]
@@ -120,9 +121,22 @@ def backfill(lines: DataFrame, topic: str, store, rejects_to: str | None = None)
     """
     check_topic(topic)
     parsed = parse_lines(lines, ENTITY_VIEWS[topic])
-    write_table(_entity_rows(parsed, topic), store, topic, mode="overwrite")
-    if rejects_to is not None:
-        rejects(parsed).write.mode("append").parquet(rejects_to)
+    if rejects_to is None:
+        write_table(entity_rows(statuses(parsed), topic), store, topic, mode="overwrite")
+        return
+    # Both outputs come from one decode: the decoded view is kept (spilling
+    # to disk as needed) with the raw text of rejected lines only, which is
+    # far smaller than the feed itself.
+    ok = is_status()
+    view = parsed.select(
+        "file_name", "line_no", F.when(~ok, F.col("line")).alias("line"), STATUS_COL, ok.alias("_ok")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = view.where(F.col("_ok")).drop("_ok")
+        write_table(entity_rows(kept, topic), store, topic, mode="overwrite")
+        view.where(~F.col("_ok")).select("file_name", "line_no", "line").write.mode("append").parquet(rejects_to)
+    finally:
+        view.unpersist()
 
 
 def feed_window_counts_of(lines: DataFrame) -> DataFrame:

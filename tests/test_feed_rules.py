@@ -10,7 +10,7 @@ from feeds import feed_lines, status, user
 
 from feedflow.operators import routing
 from feedflow.operators.statuses import parse_lines, read_statuses, reject_reasons, statuses
-from feedflow.plans.feed import _entity_rows, feed_window_counts_of, topic_message_counts_of
+from feedflow.plans.feed import entity_rows, feed_window_counts_of, topic_message_counts_of
 
 UTC = dt.timezone.utc
 F0 = "feed/2020-03-02/statuses-10-w00.jsonl"
@@ -122,7 +122,7 @@ def test_text_survives_the_topic_round_trip(spark):
 
 def test_truncated_text_is_kept_as_delivered(spark):
     s = status(5, text="short …", truncated=True, extended_tweet={"full_text": "the long full text"})
-    rows = _entity_rows(parse_lines(feed_lines(spark, [(F0, 0, s)])), "tweet").collect()
+    rows = entity_rows(statuses(parse_lines(feed_lines(spark, [(F0, 0, s)]))), "tweet").collect()
     assert rows[0]["text"] == "short …"
 
 
@@ -132,7 +132,7 @@ def test_first_sighting_wins_and_counts_once(spark):
     late = dict(original, retweet_count=9)
     rows = [(F1, 0, status(21, original=late)), (F0, 3, status(20, original=early))]
     lines = feed_lines(spark, rows)
-    tweets = _entity_rows(parse_lines(lines), "tweet").collect()
+    tweets = entity_rows(statuses(parse_lines(lines)), "tweet").collect()
     assert [(r["id"], r["retweet_count"]) for r in tweets] == [(8, 5)]
     counts = {(r["topic"], r["window_start"].hour): r["count"] for r in feed_window_counts_of(lines).collect()}
     assert counts[("tweet", 9)] == 1

@@ -168,3 +168,16 @@ def test_stream_to_a_parquet_store_lands_each_record_once(spark, scratch):
 def test_kafka_reader_options_pass_through():
     opts = KafkaTransport("b:9092", reader_options={"maxOffsetsPerTrigger": 1000}).source_options("tweet", "earliest")
     assert opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_backfill_writes_the_table_and_every_reject_from_one_decode(spark, data_dir, scratch):
+    from oracle import assert_matches
+
+    from feedflow.plans.feed import backfill
+    from feedflow.plans.layout import feed_path
+    from feedflow.plans.sql import load
+
+    store = ParquetStore(scratch)
+    backfill(read_feed_lines(spark, feed_path(data_dir)), "users", store, rejects_to=f"{scratch}/rejects")
+    assert_matches(spark.read.parquet(f"{scratch}/rejects"), data_dir, load("feed_rejects"))
+    assert_matches(spark.read.parquet(store.location("users")).drop("inserted_at"), data_dir, load("feed_users_entities"))
