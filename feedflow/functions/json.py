@@ -31,6 +31,9 @@ STRICT_JSON = {
 # Writer options that keep null fields as explicit JSON nulls.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# White space JSON allows around values: space, tab, line feed, carriage return.
+JSON_SPACE = " \t\n\r"
+
 # Reasons a feed line is rejected, tested in this order.
 REJECT_REASONS = ("blank", "not_json", "not_object", "no_id")
 
@@ -71,10 +74,14 @@ def decoded_ok(parsed, text) -> Column:
     A field of the wrong type leaves a partial row marked corrupt, which is
     still valid; but a record cut off inside a field the schema reads also
     leaves a partial row, with its ``id``, so marked rows (a small share) get
-    the syntax-only check. Unmarked rows are decoded once.
+    the syntax-only check. Unmarked rows are decoded once. Text after the
+    closing brace makes a record invalid too.
     """
     parsed, text = _col(parsed), _col(text)
-    return parsed["id"].isNotNull() & (parsed[CORRUPT_FIELD].isNull() | is_whole_json(text))
+    # The reader stops after the first value, so text after the object (as in
+    # '{"id": 5} junk') is caught by requiring the text to end the object.
+    ends_object = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
+    return parsed["id"].isNotNull() & ends_object & (parsed[CORRUPT_FIELD].isNull() | is_whole_json(text))
 
 
 def encode_json(c) -> Column:
@@ -103,9 +110,13 @@ def reject_reason(line) -> Column:
     """
     line = _col(line)
     variant = F.try_parse_json(line)
+    is_object = F.schema_of_variant(variant).startswith("OBJECT")
+    # The variant reader also stops after the first value; an object with
+    # text after it is not strict JSON.
+    ends_object = F.rtrim(line, F.lit(JSON_SPACE)).endswith("}")
     return (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
-        .when(variant.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(variant).startswith("OBJECT"), F.lit("not_object"))
+        .when(variant.isNull() | (is_object & ~ends_object), F.lit("not_json"))
+        .when(~is_object, F.lit("not_object"))
         .otherwise(F.lit("no_id"))
     )

@@ -90,13 +90,19 @@ def test_rejects_keep_raw_text_and_get_one_reason_each(spark):
     # Deliberately broken lines, made up for the test.
     bad = ["{oops", "", "   ", "[1]", "null", '{"text": "no id here"}', "﻿{}", "{'id': 5}",
            '{"id": "12"}', '{"id": 1.5}', '{"created_at": "Mon Mar 02 10:07:30 +0000 2020", "id": 12, "te',
-           '{"created_at": "Mon Mar 02 10:07:30 +0000 2020", "id": 13, "user": {"id": 3, "utc_offset": ']
+           '{"created_at": "Mon Mar 02 10:07:30 +0000 2020", "id": 13, "user": {"id": 3, "utc_offset": ',
+           '{"id": 14} trailing words']
     rows = [(F0, i, b) for i, b in enumerate(bad)] + [(F0, 99, status(7))]
     found, rejected = read_statuses(feed_lines(spark, rows))
     assert [r["id"] for r in found.collect()] == [7]
     assert sorted(r["line"] for r in rejected.collect()) == sorted(bad)
     reasons = {r["reason"]: r["lines"] for r in reject_reasons(rejected).collect()}
-    assert reasons == {"blank": 2, "not_json": 5, "not_object": 2, "no_id": 3}
+    assert reasons == {"blank": 2, "not_json": 6, "not_object": 2, "no_id": 3}
+
+
+def test_white_space_around_an_object_is_allowed(spark):
+    found, rejected = read_statuses(feed_lines(spark, [(F0, 0, "  " + json.dumps(status(3)) + " \t\r")]))
+    assert rejected.count() == 0 and [r["id"] for r in found.collect()] == [3]
 
 
 def test_mistyped_counter_is_null_and_the_row_is_kept(spark):
