@@ -75,7 +75,10 @@ def decoded_ok(parsed, text) -> Column:
     still valid; but a record cut off inside a field the schema reads also
     leaves a partial row, with its ``id``, so marked rows (a small share) get
     the syntax-only check. Unmarked rows are decoded once. Text after the
-    closing brace makes a record invalid too.
+    closing brace makes a record invalid too, with one gap: the reader stops
+    after the first value, so a complete object followed by a stray closing
+    brace or by another object (``{...}}``, ``{...} {}``) is accepted.
+    Closing that gap would take a second full decode of every record.
     """
     parsed, text = _col(parsed), _col(text)
     # The reader stops after the first value, so text after the object (as in
