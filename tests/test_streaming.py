@@ -137,8 +137,9 @@ def test_watermarked_counts_emit_each_window_once_and_drop_late_rows(spark, scra
         await_all([jobs.window_counts_watermark_stream(spark, transport, "tweet", out, f"{scratch}/ck")])
     emitted = [(r["window_start"].hour, r["count"]) for r in spark.read.parquet(out).collect()]
     assert len(emitted) == len(set(w for w, _ in emitted))
-    assert (10, 4) not in emitted
-    assert set(emitted) <= {(10, 3), (12, 2)}
+    # 10:00 closes once the watermark (latest time minus 30 minutes) passes
+    # 10:15, with three ids; the late id 6 is dropped, and 12:00 is still open.
+    assert emitted == [(10, 3)]
 
 
 def test_dedup_stream_emits_each_id_once_across_restarts(spark, scratch):
