@@ -235,3 +235,43 @@ def test_streamed_rejects_equal_the_batch_rejects(spark, data_dir, scratch):
     got = sorted(spark_rows(spark.read.parquet(rejects).select("topic", "partition", "offset", "raw")), key=repr)
     _, expected = sql_rows(data_dir, load("topic_rejects"))
     assert got == sorted((r for r in expected if r[0] == "tweet"), key=repr)
+
+
+def test_preview_shows_running_aggregates_in_complete_mode(spark, scratch):
+    from feedflow.operators.windows import window_counts
+    from feedflow.sources.topics import read_topic
+    from feedflow.streaming.sinks import preview
+
+    records(spark, "tweet", DELIVERIES[0]).write.parquet(f"{scratch}/topics")
+    stream = read_topic(spark, f"{scratch}/topics", "tweet", streaming=True).selectExpr(
+        "offset AS id", "timestamp AS created_at"
+    )
+    q = preview(window_counts(stream), mode="complete", checkpoint=f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+
+
+def test_batch_dedup_needs_an_order_and_keeps_the_first(spark):
+    import pytest
+
+    from feedflow.operators.dedup import dedup_by_id
+
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 2, "b"), (None, 0, "n")], "id bigint, seq int, v string")
+    assert sorted((r["id"], r["v"]) for r in dedup_by_id(df, order_by=["seq"]).collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        dedup_by_id(df)
+
+
+def test_latest_counts_ignore_repeats_and_take_the_newest(spark):
+    import datetime as dt
+
+    from feedflow.operators.windows import latest_counts
+
+    t = dt.datetime(2020, 3, 2, 10, 0)
+    e = t + dt.timedelta(minutes=15)
+    log_rows = spark.createDataFrame(
+        [("tweet", 2, t, e), ("tweet", 3, t, e), ("tweet", 3, t, e), ("users", 1, t, e)],
+        "topic string, count bigint, window_start timestamp, window_end timestamp",
+    )
+    got = {(r["topic"], r["count"]) for r in latest_counts(log_rows).collect()}
+    assert got == {("tweet", 3), ("users", 1)}
