@@ -53,8 +53,12 @@ def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_dir):
 
     lines = read_feed_lines(spark, feed_path(data_dir))
     assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
+    slots = spark.sparkContext.defaultParallelism
+    for splits in (slots, slots // 2 + 1):
+        many = spark.range(0, 1000, 1, splits)
+        assert spread(many) is many
+    one = spark.range(0, 1000, 1, 1)
+    assert spread(one).rdd.getNumPartitions() == min(slots, 8)
 
 
 def test_first_sighting_combines_each_key_before_the_shuffle(spark, data_dir):
