@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 
-from feeds import feed_lines, status, user
+from feeds import feed_lines, records, status, user
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedflow.operators.entities import parse_records, valid
 from feedflow.operators.statuses import read_statuses
+from feedflow.schemas import TOPIC_SCHEMAS
 
 F0 = "feed/2020-03-02/statuses-10-w00.jsonl"
 
@@ -71,3 +73,11 @@ def test_statuses_are_exactly_the_strict_json_objects_with_an_integer_id(spark,
     got = {r["line_no"] for r in found.collect()}
     assert got == {i for i, line in enumerate(lines) if python_valid(line)}
     assert {r["line_no"] for r in rejected.collect()} == set(range(len(lines))) - got
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(damaged_lines(), min_size=40, max_size=80))
+def test_topic_records_follow_the_same_rule(spark, lines):
+    recs = records(spark, "tweet", lines)
+    got = {r["offset"] for r in valid(parse_records(recs, TOPIC_SCHEMAS["tweet"])).collect()}
+    assert got == {i for i, line in enumerate(lines) if python_valid(line)}
