@@ -111,18 +111,22 @@ def entity_rows(found: DataFrame, topic: str) -> DataFrame:
     return stamp_inserted_at(first).select(*TABLE_COLUMNS[topic])
 
 
-def backfill(lines: DataFrame, topic: str, store, rejects_to: str | None = None) -> None:
+def backfill(
+    lines: DataFrame, topic: str, store, rejects_to: str | None = None, mode: str = "errorifexists"
+) -> None:
     """Build one entity table from the feed in a single batch.
 
     One row per distinct id, with the values of its first sighting; counters
     therefore freeze at that sighting. ``tweet`` includes originals seen only
     inside retweets; ``users`` holds only top-level authors. The table is
-    written (replacing it) to ``store``; rejected lines go to ``rejects_to``.
+    written to ``store`` with ``mode`` (by default the table must not exist
+    yet; pass ``"overwrite"`` to replace it); rejected lines are appended to
+    ``rejects_to``.
     """
     check_topic(topic)
     parsed = parse_lines(lines, ENTITY_VIEWS[topic])
     if rejects_to is None:
-        write_table(entity_rows(statuses(parsed), topic), store, topic, mode="overwrite")
+        write_table(entity_rows(statuses(parsed), topic), store, topic, mode=mode)
         return
     # Both outputs come from one decode: the decoded view is kept (spilling
     # to disk as needed) with the raw text of rejected lines only, which is
@@ -133,7 +137,7 @@ def backfill(lines: DataFrame, topic: str, store, rejects_to: str | None = None)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = view.where(F.col("_ok")).drop("_ok")
-        write_table(entity_rows(kept, topic), store, topic, mode="overwrite")
+        write_table(entity_rows(kept, topic), store, topic, mode=mode)
         view.where(~F.col("_ok")).select("file_name", "line_no", "line").write.mode("append").parquet(rejects_to)
     finally:
         view.unpersist()

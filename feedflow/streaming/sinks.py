@@ -23,7 +23,11 @@ DEFAULT_TRIGGER = {"availableNow": True}
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch as partition ``batch_id`` of the table at ``path``,
-    replacing whatever an earlier attempt of the same batch wrote."""
+    replacing whatever an earlier attempt of the same batch wrote.
+
+    Only that partition is replaced (dynamic partition overwrite); the rest
+    of the table is left alone. The table belongs to the job that writes it.
+    """
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
