@@ -102,7 +102,7 @@ def merge_new_rows(spark: SparkSession, new_rows: DataFrame, store: ParquetStore
     )
     fresh = merged.where(~F.col("_known") & F.col("_row").isNotNull()).select("id", "_row.*").select(*new_rows.columns)
     staging = f"{store.location(table)}-staging-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("overwrite").parquet(staging)
+    fresh.write.parquet(staging)
     staged = spark.read.parquet(staging)
     added = staged.count()
     if added:
@@ -202,7 +202,7 @@ def upsert_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     target = ParquetStore(scratch_dir(spark, "upsert"))
-    copy_table(spark, stored(data_dir), "tweet", target, mode="overwrite")
+    copy_table(spark, stored(data_dir), "tweet", target)
     new_rows = first_entities(read_topic(spark, transport_path(data_dir), "tweet"), "tweet")
     for _ in range(2):
         merge_new_rows(spark, new_rows, target, "tweet_copy")
