@@ -25,7 +25,7 @@ from feedflow.operators.entities import (
 from feedflow.operators.windows import approx_distinct, approx_window_counts as approx_counts
 from feedflow.operators.windows import flatten_window, window_counts as count_windows
 from feedflow.plans.layout import transport_path
-from feedflow.schemas import MESSAGE_KEYS, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
+from feedflow.schemas import MESSAGE_KEYS, RECORD_ID, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic, narrow
 from feedflow.session import use_utc
 from feedflow.sources.topics import decode_records as decode, read_topic as subscribe, read_topics
 
@@ -131,7 +131,8 @@ def stamp_inserted_at_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """First tweet record per id, by produce time then position."""
-    parsed = valid(parse_records(_records(spark, data_dir, "tweet"), TOPIC_SCHEMAS["tweet"]))
+    schema = narrow(TOPIC_SCHEMAS["tweet"], ["id", "retweet_count"])
+    parsed = valid(parse_records(_records(spark, data_dir, "tweet"), schema))
     rows = parsed.select(
         *RECORD_ORDER, F.col(f"{MESSAGE_COL}.id").alias("id"),
         F.col(f"{MESSAGE_COL}.retweet_count").alias("retweet_count"),
@@ -148,7 +149,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records that cannot be parsed or carry no id, with raw text."""
-    return invalid(parse_records(_all_records(spark, data_dir), MESSAGE_KEYS))
+    return invalid(parse_records(_all_records(spark, data_dir), RECORD_ID))
 
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
