@@ -6,11 +6,12 @@ row of its table, with production parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.blocks import read_table
 from feedflow.llm.decontamination import find_leaks
+from feedflow.llm.quality import score_quality
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+GOOD_FROM = 0.3
+
+
+def _held_out() -> Column:
+    """Whether a document's label is kept from the fit: one in five, by id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from four fifths of the labels.
+
+    Returns doc_id, held_out, score and predicted, 1 where the score is at
+    least ``GOOD_FROM``.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, labels.where(~_held_out()).withColumnRenamed("quality", "good"))
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
