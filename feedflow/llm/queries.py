@@ -6,14 +6,32 @@ row of its table, with production parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.blocks import read_table
 from feedflow.llm.decontamination import find_leaks
+from feedflow.llm.line_templates import drop_recurring_lines
+from feedflow.llm.near_duplicates import near_duplicate_classes
+from feedflow.llm.packing import pack_documents
 from feedflow.llm.quality import score_quality
 
 
+#: File of the byte-level tokenizer in the folder that TOKENIZER_DIR names.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 1024.
+
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and items of the benchmark found in each document.
 
@@ -56,3 +74,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
     )
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines whose template recurs across documents.
+
+    Returns doc_id, text and n_removed, the number of lines cut out.
+    """
+    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumnRenamed("_removed", "n_removed")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-duplicates.
+
+    Returns doc_id, class_id (the least doc_id of the class) and links, the
+    number of links found from its text to others.
+    """
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
