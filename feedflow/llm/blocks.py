@@ -19,7 +19,10 @@ from pyspark.sql.types import StructType
 
 from feedflow.session import scratch_dir
 
-BLOCK_BYTES = 1 << 20
+#: Texts come to a Python worker in batches of about ``BATCH_BYTES`` and are
+#: worked on in blocks of ``BLOCK_BYTES``, whose arrays take some 50 times that.
+BATCH_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -170,7 +173,10 @@ def map_blocks(
 
     ``compute`` gets a block of the ``text`` column and returns one array a
     field. Where a kept column has the name of a new one, the new one stays.
+    Sets the session's size of Arrow batches to ``BATCH_BYTES``, so that long
+    texts don't fill a worker's memory.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     new = {name.lower() for name in fields.names}
     keep = [name for name in keep if name.lower() not in new]
     frame = df.select(*[F.col(f"`{name}`") for name in keep], F.col(f"`{text}`").alias("_text"))

@@ -111,7 +111,7 @@ class Encoder:
     """Token ids of many texts; each distinct piece of text is tokenised once."""
 
     #: Distinct pieces that are remembered before all are forgotten.
-    MOST_PIECES = 1_000_000
+    MOST_PIECES = 300_000
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
