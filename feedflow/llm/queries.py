@@ -15,8 +15,10 @@ from feedflow.llm.blocks import read_table
 from feedflow.llm.decontamination import find_leaks
 from feedflow.llm.line_templates import drop_recurring_lines
 from feedflow.llm.near_duplicates import near_duplicate_classes
+from feedflow.llm.neighbours import nearest_neighbours
 from feedflow.llm.packing import pack_documents
 from feedflow.llm.quality import score_quality
+from feedflow.llm.url_filter import Rule, judge_urls
 
 
 #: File of the byte-level tokenizer in the folder that TOKENIZER_DIR names.
@@ -92,3 +94,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     number of links found from its text to others.
     """
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is accepted.
+
+    Returns page_id, host, path, rule (null where none fits), verdict and score.
+    """
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one.
+
+    Returns query_id, rank, vec_id and score, the Euclidean distance.
+    """
+    found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+    return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
