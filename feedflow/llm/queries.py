@@ -17,6 +17,7 @@ from feedflow.llm.line_templates import drop_recurring_lines
 from feedflow.llm.near_duplicates import near_duplicate_classes
 from feedflow.llm.neighbours import nearest_neighbours
 from feedflow.llm.packing import pack_documents
+from feedflow.llm.page_text import extract_text
 from feedflow.llm.quality import score_quality
 from feedflow.llm.url_filter import Rule, judge_urls
 
@@ -120,3 +121,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page: page_id, url, text and n_chars."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
