@@ -18,6 +18,7 @@ from feedflow.llm.near_duplicates import near_duplicate_classes
 from feedflow.llm.neighbours import nearest_neighbours
 from feedflow.llm.packing import pack_documents
 from feedflow.llm.page_text import extract_text
+from feedflow.llm.personal_data import KINDS, find_personal_data
 from feedflow.llm.quality import score_quality
 from feedflow.llm.url_filter import Rule, judge_urls
 
@@ -126,3 +127,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars."""
     return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, by start and then kind, joined by commas."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s[0].alias("a"), s[2].alias("kind"), s[1].alias("b"))))
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(
+        F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"].cast("int")), s["a"], s["b"])), ","
+    )
+
+
+def _count_of(kind: int) -> Column:
+    return F.size(F.filter("pattern_spans", lambda span: span[2] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document.
+
+    Returns doc_id, the numbers of e-mail and IP addresses, cards and phones
+    that the patterns find, the SHA-256 of the list of these spans, and the
+    list of all spans, those of the model included.
+    """
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [_count_of(number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(F.col("pattern_spans")), 256).alias("base_sha256"),
+        _listed(F.concat("pattern_spans", "model_spans")).alias("spans"),
+    )
