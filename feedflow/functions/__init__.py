@@ -7,22 +7,16 @@ from feedflow.functions.dates import (
     utc_text,
 )
 from feedflow.functions.json import (
-    decoded_ok,
-    decoded_where,
     encode_json,
-    is_whole_json,
-    parse_json,
+    decode_json,
     reject_reason,
 )
 
 __all__ = [
-    "decoded_ok",
-    "decoded_where",
     "encode_json",
-    "is_whole_json",
     "normalize_created_at",
     "parse_feed_date",
-    "parse_json",
+    "decode_json",
     "reject_reason",
     "to_event_time",
     "utc_text",

@@ -2,19 +2,16 @@
 
 A feed line or topic message is valid when it is strict JSON forming an
 object whose ``id`` is an integer. Spark's JSON reader is lenient by default
-(it accepts single-quoted text), so the options below switch that off. With
-them, ``from_json`` yields a null ``id`` for blank text, broken JSON, a
-leading byte-order mark, non-objects, and objects whose ``id`` is missing,
-null or not an integer. A field of the wrong type elsewhere in a valid
-object comes back as null while the row is kept. A record cut off inside a
-field the schema reads can keep its ``id``; ``decoded_ok`` catches it.
+(it accepts single-quoted text), so the options below switch that off. ``decode_json``
+says which texts are valid. A field of the wrong type elsewhere in a valid
+object comes back as null while the row is kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 # Reader options that make from_json accept strict JSON only.
 STRICT_JSON = {
@@ -44,47 +41,63 @@ def _col(c) -> Column:
 
 # Field that from_json fills with the raw text when a record did not decode
 # cleanly, either broken JSON or a field of the wrong type.
-CORRUPT_FIELD = "_corrupt"
-# The same for the syntax-only check, whose schema holds nothing else.
-_WHOLE_FIELD = "_whole_check"
-_WHOLE_SCHEMA = StructType([StructField(_WHOLE_FIELD, StringType(), True)])
+_CORRUPT_FIELD = "_corrupt"
+# The record's text is decoded as the one element of this array. A reader that
+# stops early, or finds a second value, then misses the field after it.
+_HEAD, _TAIL = '{"v":[', '],"_end":1}'
+# Columns that ``decode_json`` adds besides the record.
+VALID_COL = "_valid"
+_PARTS_COL = "_parts"
 
 
-def parse_json(c, schema: StructType) -> Column:
-    """Decode JSON text with ``schema`` plus a ``_corrupt`` field, which holds
-    the raw text when the record did not decode cleanly (see ``decoded_ok``)."""
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
-    return F.from_json(_col(c), with_corrupt, {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT_FIELD})
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit(_HEAD), text, F.lit(_TAIL))
 
 
-def is_whole_json(c) -> Column:
-    """Whether text is strict JSON from start to end of its first value.
+def _is_whole(text: Column) -> Column:
+    """Whether the wrapped text has no syntax error anywhere.
 
-    Decodes with a schema of no real fields, so every value is skipped and
-    only a syntax error, anywhere in the text, can mark the record corrupt.
+    Decodes with a schema of no real fields, so every value is skipped and no
+    field can have the wrong type.
     """
-    opts = {**STRICT_JSON, "columnNameOfCorruptRecord": _WHOLE_FIELD}
-    return F.from_json(_col(c), _WHOLE_SCHEMA, opts)[_WHOLE_FIELD].isNull()
-
-
-def decoded_ok(parsed, text) -> Column:
-    """Whether a struct from ``parse_json`` is a valid record: it has an
-    integer ``id`` and its text is whole JSON.
-
-    A field of the wrong type leaves a partial row marked corrupt, which is
-    still valid; but a record cut off inside a field the schema reads also
-    leaves a partial row, with its ``id``, so marked rows (a small share) get
-    the syntax-only check. Unmarked rows are decoded once. Text after the
-    closing brace makes a record invalid too, with one gap: the reader stops
-    after the first value, so a complete object followed by a stray closing
-    brace or by another object (``{...}}``, ``{...} {}``) is accepted.
-    Closing that gap would take a second full decode of every record.
+    schema = StructType([StructField(_CORRUPT_FIELD, StringType(), True)])
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT_FIELD}
+    return F.from_json(_wrapped(text), schema, options)[_CORRUPT_FIELD].isNull()
+
+
+def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> DataFrame:
+    """``df`` with the JSON of column ``text`` decoded into the struct ``into``.
+
+    The column ``_valid`` says whether the text is one strict JSON object with
+    an integer ``id`` and nothing before or after it but white space. A text
+    that itself closes the array it is decoded in, such as ``{"id":1}],"x":[2``,
+    is the one exception: it passes although it is no JSON.
+
+    The decode is passed through a one-element generator: a plain column would
+    be decoded again in every later filter and field. A field of the wrong type
+    marks a valid record as corrupt too, so marked records (a small share) have
+    their syntax checked once more.
     """
-    parsed, text = _col(parsed), _col(text)
-    # The reader stops after the first value, so text after the object (as in
-    # '{"id": 5} junk') is caught by requiring the text to end the object.
-    ends_object = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
-    return parsed["id"].isNotNull() & ends_object & (parsed[CORRUPT_FIELD].isNull() | is_whole_json(text))
+    wide = StructType(
+        [
+            StructField("v", ArrayType(schema)),
+            StructField("_end", LongType()),
+            StructField(_CORRUPT_FIELD, StringType()),
+        ]
+    )
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT_FIELD}
+    decoded = F.from_json(_wrapped(F.col(text)), wide, options)
+    parts = F.col(_PARTS_COL)
+    record = F.get(parts["v"], F.lit(0))
+    valid = (
+        (F.size(parts["v"]) == 1)
+        & record["id"].isNotNull()
+        & parts["_end"].isNotNull()
+        & (parts[_CORRUPT_FIELD].isNull() | _is_whole(F.col(text)))
+    )
+    return df.select("*", F.explode(F.array(decoded)).alias(_PARTS_COL)).select(
+        *df.columns, record.alias(into), F.coalesce(valid, F.lit(False)).alias(VALID_COL)
+    )
 
 
 def encode_json(c) -> Column:
@@ -92,34 +105,25 @@ def encode_json(c) -> Column:
     return F.to_json(_col(c), KEEP_NULLS)
 
 
-def decoded_where(df: DataFrame, column: str, predicate) -> DataFrame:
-    """Rows of ``df`` whose decoded ``column`` satisfies ``predicate``.
-
-    A plain ``where`` on a decoded struct is pushed below the projection that
-    decodes it, and the decode is then evaluated twice: once in the filter and
-    once in the projection. Filtering through a one-element generator keeps
-    the decode in one place, so each line is parsed once.
-    """
-    others = [F.col(c) for c in df.columns if c != column]
-    kept = F.filter(F.array(F.col(column)), predicate)
-    return df.select(*others, F.explode(kept).alias(column))
-
-
 def reject_reason(line) -> Column:
     """Why a rejected line is not a status: one of ``REJECT_REASONS``.
 
-    Meant for lines already known to be rejects; it parses them once more into
-    a variant to tell broken JSON from JSON that is not an object.
+    Meant for lines already known to be rejects; it parses them once more to
+    tell broken JSON from JSON that is not an object.
     """
     line = _col(line)
-    variant = F.try_parse_json(line)
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    # The variant reader also stops after the first value; an object with
-    # text after it is not strict JSON.
-    ends_object = F.rtrim(line, F.lit(JSON_SPACE)).endswith("}")
+    schema = StructType(
+        [
+            StructField("v", ArrayType(StringType())),
+            StructField("_end", LongType()),
+            StructField(_CORRUPT_FIELD, StringType()),
+        ]
+    )
+    parts = F.from_json(_wrapped(line), schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT_FIELD})
+    one_value = (F.size(parts["v"]) == 1) & parts["_end"].isNotNull() & parts[_CORRUPT_FIELD].isNull()
     return (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
-        .when(variant.isNull() | (is_object & ~ends_object), F.lit("not_json"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~F.coalesce(one_value, F.lit(False)), F.lit("not_json"))
+        .when(~F.ltrim(line, F.lit(JSON_SPACE)).startswith("{"), F.lit("not_object"))
         .otherwise(F.lit("no_id"))
     )

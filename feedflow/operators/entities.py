@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.dates import to_event_time
-from feedflow.functions.json import decoded_ok, decoded_where, parse_json
+from feedflow.functions.json import VALID_COL, decode_json
 from feedflow.schemas import TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 
 # Column holding the parsed message struct after ``parse_records``.
@@ -32,24 +32,18 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False))
-    return records.select(
-        *RECORD_META,
-        text.alias("raw"),
-        utf8.alias("utf8"),
-        parse_json(text, schema).alias(MESSAGE_COL),
-    )
+    texts = records.select(*RECORD_META, text.alias("raw"), utf8.alias("utf8"))
+    return decode_json(texts, "raw", schema, MESSAGE_COL)
 
 
 def valid(parsed: DataFrame) -> DataFrame:
     """Valid records: UTF-8 text that parsed as an object with an integer id."""
-    checked = parsed.where(F.col("utf8"))
-    return decoded_where(checked, MESSAGE_COL, lambda m: decoded_ok(m, F.col("raw"))).drop("utf8")
+    return parsed.where(F.col("utf8") & F.col(VALID_COL)).drop("utf8", VALID_COL)
 
 
 def invalid(parsed: DataFrame) -> DataFrame:
     """Records that cannot be parsed or carry no id, with their raw text."""
-    bad = ~F.col("utf8") | ~F.coalesce(decoded_ok(F.col(MESSAGE_COL), F.col("raw")), F.lit(False))
-    return parsed.where(bad).select("topic", "partition", "offset", "raw")
+    return parsed.where(~(F.col("utf8") & F.col(VALID_COL))).select("topic", "partition", "offset", "raw")
 
 
 def split_malformed(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedflow.functions.dates import parse_feed_date
-from feedflow.functions.json import decoded_ok, decoded_where, parse_json, reject_reason
+from feedflow.functions.json import VALID_COL, decode_json, reject_reason
 from feedflow.schemas import STATUS, STATUS_VIEW
 
 # Column holding the decoded status struct after ``parse_lines``.
@@ -22,14 +22,13 @@ STATUS_COL = "s"
 
 def parse_lines(lines: DataFrame, schema: StructType = STATUS) -> DataFrame:
     """Decode each line once: ``file_name, line_no, line, s`` where ``s`` is
-    the status struct, with a ``_corrupt`` field set when the line did not
-    decode cleanly; ``is_status`` says whether the line is a status."""
-    return lines.select("file_name", "line_no", "line", parse_json("line", schema).alias(STATUS_COL))
+    the status struct; ``is_status`` says whether the line is a status."""
+    return decode_json(lines.select("file_name", "line_no", "line"), "line", schema, STATUS_COL)
 
 
 def is_status() -> Column:
     """A line is a status if it is whole strict JSON with an integer id."""
-    return decoded_ok(F.col(STATUS_COL), F.col("line"))
+    return F.col(VALID_COL)
 
 
 def is_retweet() -> Column:
@@ -40,7 +39,7 @@ def is_retweet() -> Column:
 
 def statuses(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are statuses; repeated lines stay repeated."""
-    return decoded_where(parsed, STATUS_COL, lambda s: decoded_ok(s, F.col("line")))
+    return parsed.where(is_status()).drop(VALID_COL)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

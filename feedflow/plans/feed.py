@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from feedflow.functions.dates import parse_feed_date
 from feedflow.operators import routing
@@ -19,7 +18,6 @@ from feedflow.operators.entities import stamp_inserted_at
 from feedflow.operators.statuses import (
     STATUS_COL,
     is_retweet,
-    is_status,
     parse_lines,
     read_statuses as decode_statuses,
     reject_reasons as count_reasons,
@@ -36,6 +34,7 @@ from feedflow.schemas import (
     FEED_REJECTS_TOPIC,
     ORIGINAL_VIEW,
     ORIGINAL_VIEW_FIELDS,
+    RECORD_ID,
     STATUS_KEYS,
     STATUS_VIEW,
     TABLE_COLUMNS,
@@ -124,23 +123,12 @@ def backfill(
     ``rejects_to``.
     """
     check_topic(topic)
-    parsed = parse_lines(lines, ENTITY_VIEWS[topic])
-    if rejects_to is None:
-        write_table(entity_rows(statuses(parsed), topic), store, topic, mode=mode)
-        return
-    # Both outputs come from one decode: the decoded view is kept (spilling
-    # to disk as needed) with the raw text of rejected lines only, which is
-    # far smaller than the feed itself.
-    ok = is_status()
-    view = parsed.select(
-        "file_name", "line_no", F.when(~ok, F.col("line")).alias("line"), STATUS_COL, ok.alias("_ok")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = view.where(F.col("_ok")).drop("_ok")
-        write_table(entity_rows(kept, topic), store, topic, mode=mode)
-        view.where(~F.col("_ok")).select("file_name", "line_no", "line").write.mode("append").parquet(rejects_to)
-    finally:
-        view.unpersist()
+    found = statuses(parse_lines(lines, ENTITY_VIEWS[topic]))
+    write_table(entity_rows(found, topic), store, topic, mode=mode)
+    if rejects_to is not None:
+        # A second scan that decodes the id alone; keeping the decoded feed for
+        # both outputs would fill the executors' disks.
+        rejects(parse_lines(lines, RECORD_ID)).write.mode("append").parquet(rejects_to)
 
 
 def feed_window_counts_of(lines: DataFrame) -> DataFrame:

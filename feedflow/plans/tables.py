@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,6 @@ class CopyReport:
     started_at: datetime
     ended_at: datetime
 
-    def __str__(self) -> str:
-        fmt = "%d/%m/%Y %H:%M:%S"
-        return (
-            f"{self.table} copied to {self.target} ({self.mode}), started at "
-            f"{self.started_at.strftime(fmt)}, ended at {self.ended_at.strftime(fmt)}"
-        )
-
 
 # --- jobs ---------------------------------------------------------------
 
@@ -64,7 +58,7 @@ def copy_table(spark: SparkSession, source, table: str, target, mode: str = "app
     started = datetime.now(timezone.utc)
     write_table(scan_table(spark, source, table), target, f"{table}_copy", mode=mode)
     report = CopyReport(table, f"{table}_copy", mode, started, datetime.now(timezone.utc))
-    log.info("%s", report)
+    log.info("copy finished: %s", json.dumps(asdict(report), default=datetime.isoformat))
     return report
 
 

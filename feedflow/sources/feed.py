@@ -11,11 +11,14 @@ Both can be read as a batch or as a stream of files that land in a folder.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.schemas import FEED_LINE
-from feedflow.sources.paths import spread, stream_path
+from feedflow.sources.paths import stream_path
 
 
 def read_feed_lines(
@@ -24,13 +27,9 @@ def read_feed_lines(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Feed lines stored as Parquet with ``file_name, line_no, line`` columns.
-
-    A batch read of a table with few input splits is spread over all task
-    slots, since every line is then decoded as JSON.
-    """
+    """Feed lines stored as Parquet with ``file_name, line_no, line`` columns."""
     if not streaming:
-        return spread(spark.read.schema(FEED_LINE).parquet(path))
+        return spark.read.schema(FEED_LINE).parquet(path)
     reader = spark.readStream.schema(FEED_LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -41,11 +40,12 @@ def read_feed_files(
     spark: SparkSession,
     root: str,
     streaming: bool = False,
-    glob: str = "*.jsonl",
+    glob: str = "*",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw JSON-lines feed files under ``root``, one row per line.
 
+    Every file is read; ``glob`` can narrow that to some names.
     ``file_name`` is the file's path relative to ``root`` and ``line_no`` its
     0-based line position. Each file is read whole, so that line positions are
     exact; the feed is cut into hourly files, which keeps each one small. A
@@ -66,9 +66,12 @@ def read_feed_files(
             .option("pathGlobFilter", glob)
             .load(root)
         )
-    path = F.col("_metadata.file_path")
-    marker = "/" + root.rsplit("/", 1)[-1] + "/"
-    relative = path.substr(F.instr(path, marker) + len(marker), F.lit(1 << 16))
+    # The path is URL-encoded; a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root)
+    folder = (folder if folder.startswith("/") else os.path.abspath(folder)) + "/"
+    start = F.instr(path, folder) + F.lit(len(folder))
+    relative = path.substr(start, F.length(path))
     text = F.col("value")
     body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
     lines = files.select(relative.alias("file_name"), F.posexplode(F.split(body, "\n", -1)))

@@ -1,11 +1,9 @@
-"""Helpers for Spark's file sources: watched paths and input spreading."""
+"""Paths that Spark's file sources can watch."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
-
 _GLOB_CHARS = re.compile(r"[*?\[\]{}]")
 
 
@@ -22,27 +20,3 @@ def stream_path(path: str) -> str:
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
-
-# A scan is spread only if it would keep at most 1/SPREAD_BELOW of the task
-# slots busy, and then to at most SPREAD_FACTOR times its split count.
-SPREAD_BELOW = 4
-SPREAD_FACTOR = 8
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over more task slots when it has very few splits.
-
-    Parquet splits at row-group boundaries, so a small table in one or two
-    files yields one or two tasks, and the JSON decoding that follows would
-    run on that many cores. A round-robin repartition fixes that. A scan that
-    already keeps a quarter of the slots busy is left as it is, so a large
-    input is never shuffled just to gain a little parallelism, and a tiny one
-    is not cut into thousands of near-empty tasks.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits * SPREAD_BELOW > slots:
-        return df
-    return df.repartition(min(slots, splits * SPREAD_FACTOR))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.schemas import TOPIC_RECORD, check_topic
-from feedflow.sources.paths import spread, stream_path
+from feedflow.sources.paths import stream_path
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def read_topic(
         return reader.format("kafka").options(**opts).load()
     wanted = F.col("topic") == F.lit(topic)
     if not streaming:
-        return spread(spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted))
+        return spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -112,7 +112,7 @@ def read_topics(spark: SparkSession, transport, topics=None, streaming: bool = F
         return reader.format("kafka").options(**opts).load()
     wanted = F.col("topic").isin(*topics)
     if not streaming:
-        return spread(spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted))
+        return spark.read.schema(TOPIC_RECORD).parquet(transport.path).where(wanted)
     return spark.readStream.schema(TOPIC_RECORD).parquet(stream_path(transport.path)).where(wanted)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from feedflow.functions.dates import to_event_time
 from feedflow.operators import routing
@@ -25,7 +26,15 @@ from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.schemas import MESSAGE_KEYS, RECORD_ID, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 from feedflow.sources.feed import read_feed_files, read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
-from feedflow.streaming.sinks import DEFAULT_TRIGGER, SNAPSHOT_EVERY, add_to_changelog, stream_to_table, write_batch
+from feedflow.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    SNAPSHOT_EVERY,
+    add_to_changelog,
+    declare_changelog,
+    declare_table,
+    stream_to_table,
+    write_batch,
+)
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 FEED_ORDER = ("file_name", "line_no")
@@ -102,6 +111,8 @@ def ingest(
     payload = [c for c in TABLE_COLUMNS[topic] if c not in ("id", "inserted_at")]
     firsts = first_sightings(rows, ["id"], RECORD_ORDER, payload)
     columns = TABLE_COLUMNS[topic]
+    kinds = {field.name: field.dataType for field in rows.schema} | {"inserted_at": TimestampType()}
+    declare_table(spark, table, StructType([StructField(name, kinds[name]) for name in columns]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = new_in_batch(batch, ["id"]).withColumnRenamed("batch_time", "inserted_at")
@@ -144,6 +155,7 @@ def count_stream(
         to_event_time(F.col(f"{MESSAGE_COL}.created_at")).alias("created_at"),
     )
     firsts = first_sightings(rows, ["id"], RECORD_ORDER, ["created_at"])
+    declare_changelog(spark, changelog)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         delta = flatten_window(window_counts(new_in_batch(batch, ["id"])))
@@ -179,6 +191,7 @@ def feed_window_counts_stream(
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
     sightings = routing.entity_sightings(statuses(parse_lines(lines, STATUS_KEYS)))
     firsts = first_sightings(sightings, ["topic", "id"], FEED_ORDER, ["created_at"])
+    declare_changelog(spark, changelog, ["topic"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = new_in_batch(batch, ["topic", "id"])
@@ -228,18 +241,19 @@ def read_statuses_stream(
 ) -> StreamingQuery:
     """Decode feed files into statuses as they land, setting rejects aside.
 
-    Both outputs come from one read of each micro-batch, which is cached for
-    the two writes; each write replaces only its own micro-batch's partition.
+    Each micro-batch is read twice, once for its statuses and once, decoding no
+    more than the id, for its rejects; nothing is cached, so the first one may be
+    a large backlog. Each write replaces only its own micro-batch's partition.
     """
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, STATUS_VIEW).persist()
-        try:
-            write_batch(status_columns(statuses(parsed)), table, batch_id)
-            write_batch(rejects(parsed), rejects_to, batch_id)
-        finally:
-            parsed.unpersist()
+        write_batch(status_columns(statuses(parse_lines(batch, STATUS_VIEW))), table, batch_id)
+        write_batch(rejects(parse_lines(batch, RECORD_ID)), rejects_to, batch_id)
+
+    found = parse_lines(lines, STATUS_VIEW)
+    declare_table(spark, table, status_columns(found).schema)
+    declare_table(spark, rejects_to, rejects(found).schema)
 
     return (
         lines.writeStream.foreachBatch(write)

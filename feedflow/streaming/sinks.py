@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 BATCH_COL = "batch_id"
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -37,12 +38,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
+def declare_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Make the table at ``path`` readable before its first row is written.
+
+    An empty file with the table's columns goes to a partition of its own; a
+    table declared earlier is left as it is.
+    """
+    folder = "".join(f"/{name}=__HIVE_DEFAULT_PARTITION__" for name in partition_by) + f"/{BATCH_COL}=-1"
+    columns = StructType([field for field in schema if field.name not in partition_by])
+    spark.createDataFrame([], columns).coalesce(1).write.mode("ignore").parquet(path.rstrip("/") + folder)
+
+
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows written by ``write_batch`` (those of batches before ``before`` if
-    given), or None if nothing has been written yet."""
+    given), or None before the first micro-batch. A table that is missing later
+    has been moved or deleted, which is an error."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
+        if before:
+            raise
         return None
     if before is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(before))
@@ -67,6 +82,8 @@ def stream_to_table(
     restarts from ``checkpoint``.
     """
 
+    declare_table(df.sparkSession, path, df.schema, partition_by)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id, partition_by)
 
@@ -84,15 +101,23 @@ def stream_to_table(
 SNAPSHOT_EVERY = 64
 
 
+def declare_changelog(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    """``declare_table`` for a changelog of window counts, by ``keys`` if given."""
+    columns = [("count", LongType()), ("window_start", TimestampType()), ("window_end", TimestampType())]
+    columns = [(key, StringType()) for key in keys] + columns
+    declare_table(spark, path, StructType([StructField(*column) for column in columns]), keys)
+
+
 def snapshot_path(path: str) -> str:
     return f"{path.rstrip('/')}_latest"
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int, keys: Sequence[str], every: int) -> DataFrame | None:
     """Latest count per ``keys`` and window over the micro-batches before
-    ``batch_id``: the newest snapshot, plus the revisions written after it."""
+    ``batch_id``: the newest snapshot that doesn't end with them, plus the
+    revisions written after it."""
     cols = [*keys, "window_start", "window_end", "count"]
-    covered = (batch_id // every) * every - 1
+    covered = ((batch_id - 1) // every) * every - 1
     snapshot = None
     if covered >= 0:
         try:

@@ -21,12 +21,11 @@ def _optimized(df) -> str:
 
 
 def test_each_feed_line_is_decoded_once(spark, data_dir):
-    # The full decode appears once; the syntax-only check runs only on the
-    # few lines the decode marks as corrupt.
+    # The full decode appears once, in a generator; the syntax check runs only
+    # on the few lines the decode marks as corrupt.
     for df in (feed.feed_window_counts(spark, data_dir), feed.read_statuses(spark, data_dir)):
         plan = _optimized(df)
-        assert len(re.findall(r"from_json\(", plan)) == 2
-        assert len(re.findall(r"OR isnull\(from_json\(StructField\(_whole_check", plan)) == 1
+        assert len(re.findall(r"from_json\(StructField\(v,", plan)) == 1
 
 
 def test_no_python_in_any_plan(spark, data_dir):
@@ -48,17 +47,9 @@ def test_routing_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in _plan(msgs)
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_dir):
-    from feedflow.sources.paths import spread
-
+def test_the_plan_does_not_depend_on_the_number_of_splits(spark, data_dir):
     lines = read_feed_lines(spark, feed_path(data_dir))
-    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    slots = spark.sparkContext.defaultParallelism
-    for splits in (slots, slots // 2 + 1):
-        many = spark.range(0, 1000, 1, splits)
-        assert spread(many) is many
-    one = spark.range(0, 1000, 1, 1)
-    assert spread(one).rdd.getNumPartitions() == min(slots, 8)
+    assert "Exchange" not in _plan(lines)
 
 
 def test_first_sighting_combines_each_key_before_the_shuffle(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from feeds import feed_lines, status
 
@@ -72,6 +74,14 @@ def test_raw_feed_files_give_exact_line_positions(spark, scratch):
     ]
 
 
+def test_feed_files_keep_their_names_whatever_the_folder(spark, scratch):
+    folder = Path(scratch) / "feed" / "x y+1" / "feed"
+    for name in ("feed/a.jsonl", "b c.txt"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text('{"id": 1}\n')
+    assert {r["file_name"] for r in read_feed_files(spark, str(folder)).collect()} == {"feed/a.jsonl", "b c.txt"}
+
+
 def test_copy_appends_and_a_second_run_doubles(spark, data_dir, scratch):
     target = ParquetStore(scratch)
     source = stored(data_dir)

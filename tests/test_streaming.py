@@ -11,11 +11,12 @@ import datetime as dt
 
 import pytest
 from feeds import records
+from pyspark.errors import AnalysisException
 
 from feedflow.operators.windows import latest_counts
 from feedflow.plans.topics import first_entities
 from feedflow.streaming import jobs
-from feedflow.streaming.sinks import await_all, read_table, write_batch
+from feedflow.streaming.sinks import add_to_changelog, await_all, read_table, write_batch
 
 UTC = dt.timezone.utc
 
@@ -87,6 +88,22 @@ def test_ingest_picks_the_earliest_record_within_one_batch(spark, scratch):
     assert [r["retweet_count"] for r in read_table(spark, table).collect()] == [0]
 
 
+def test_an_empty_topic_gives_empty_tables(spark, scratch):
+    transport = f"{scratch}/topics"
+    records(spark, "tweet", [_tweet(1, 10, 1)]).limit(0).coalesce(1).write.parquet(transport)
+    await_all(jobs.ingest(spark, "tweet", transport, f"{scratch}/tweet", f"{scratch}/r1", f"{scratch}/ck1"))
+    await_all(jobs.count_stream(spark, "tweet", transport, f"{scratch}/counts", f"{scratch}/r2", f"{scratch}/ck2"))
+    assert read_table(spark, f"{scratch}/tweet").columns[:2] == ["id", "text"]
+    assert read_table(spark, f"{scratch}/tweet").count() == 0
+    assert latest_counts(read_table(spark, f"{scratch}/counts"), keys=()).count() == 0
+
+
+def test_a_lost_changelog_is_an_error(spark, scratch):
+    delta = spark.createDataFrame([], "count long, window_start timestamp, window_end timestamp")
+    with pytest.raises(AnalysisException):
+        add_to_changelog(delta, f"{scratch}/moved", 5)
+
+
 def test_ingest_equals_the_batch_answer(spark, data_dir, scratch):
     from feedflow.plans.layout import transport_path
     from feedflow.sources.topics import read_topic

@@ -44,14 +44,11 @@ def damaged_lines(draw):
     if draw(st.booleans()):
         base["retweeted_status"] = status(sid + 1, text=draw(texts))
     line = json.dumps(base, ensure_ascii=draw(st.booleans()))
-    damage = draw(st.sampled_from(["none", "cut", "tail", "quotes", "bom", "id_text", "count_text", "space"]))
+    damage = draw(st.sampled_from(["none", "cut", "tail", "tail", "quotes", "bom", "id_text", "count_text", "space"]))
     if damage == "cut":
         line = line[: draw(st.integers(0, len(line) - 1))]
     elif damage == "tail":
-        # Text after the object that does not end in a closing brace; a
-        # second complete value after the object is a known gap (see the
-        # ``decoded_ok`` docstring).
-        line = line + draw(st.sampled_from([" x", ",", "\n1", " [1]", ' "s"']))
+        line = line + draw(st.sampled_from([" x", ",", "\n1", " [1]", ' "s"', "}", " junk}", ',"x":{}', line, " " + line]))
     elif damage == "quotes":
         line = line.replace('"', "'")
     elif damage == "bom":
