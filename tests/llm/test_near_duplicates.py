@@ -8,7 +8,7 @@ import numpy as np
 
 from feedflow.llm.blocks import word_hashes
 from feedflow.llm.components import connected_components
-from feedflow.llm.near_duplicates import common_in_band, near_duplicate_classes, similarity, without_near_duplicates
+from feedflow.llm.near_duplicates import common_in_band, near_duplicate_classes, without_near_duplicates
 
 
 def longest_common(a, b, band=10**9):
