@@ -120,7 +120,9 @@ def _sketched(block: TextBlock) -> list[pa.Array]:
 
 
 def _run_sequence(block: TextBlock) -> list[pa.Array]:
+    """Each text's runs in order, as 32-bit numbers: enough to compare two texts."""
     runs, offsets = word_runs(words_of(block))
+    runs = runs.astype(np.uint32)
     return [pa.array([runs[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
 
 
@@ -175,7 +177,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = np.array(
             [
-                similarity(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)) > 0
+                similarity(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)) > 0
                 for a, b in zip(batch.column(2), batch.column(3), strict=True)
             ],
             bool,
