@@ -6,9 +6,12 @@ and keeps them in the order of the text, so two texts agree in it if they share
 runs in the same order. Texts that agree in a sketch are candidates; an
 alignment within the band that the similarity allows decides.
 
-Equal texts are merged first. Among the texts of one sketch value, two leaders
-are compared with all others instead of all pairs; this is repeated with new
-leaders for those whose texts are still apart, until a turn finds no new link.
+Equal texts are merged first. Among the texts of one sketch value, a few leaders
+are compared with all others instead of all pairs. The best leader is the most
+central text, which shares its sketches with most others: copies that were each
+edited in other places are alike to it rather than to each other. This is repeated
+with more leaders for texts that are still apart. From the second turn on only
+sketch values that gave a link go on, until a turn finds none.
 """
 
 from __future__ import annotations
@@ -186,26 +189,34 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of two leaders of each sketch value with its texts of other classes."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "root")
+    """Pairs of each sketch value's texts (a) with its leaders (b) of other classes.
+
+    A sketch value's texts fall into ``2**turn`` random parts; the most and the least
+    central text of each part lead. The first turn keeps one pair for each text: that
+    with the leader it agrees with in most sketches. This merges nearly all of a large
+    group of copies, so the later turns, which keep every pair, have little left.
+    """
+    order = F.struct("central", F.xxhash64("node").alias("rank"), "node", "root")
     leaders = (
-        members.groupBy("sketch")
-        .agg(
-            F.min(order).alias("first"),
-            F.max(order).alias("last"),
-            F.min("root").alias("least"),
-            F.max("root").alias("most"),
-        )
-        .where("least < most")
+        members.groupBy("sketch", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2**turn)).alias("part"))
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
         .select("sketch", F.explode(F.array("first", "last")).alias("leader"))
         .select("sketch", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root"))
-    )
-    return (
-        members.join(leaders, "sketch")
-        .where("root != leader_root")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         .distinct()
     )
+    pairs = members.join(leaders, "sketch").where("root != leader_root")
+    if turn == 0:
+        best = F.struct("agreeing", F.xxhash64("leader").alias("rank"), "leader")
+        pairs = pairs.groupBy("node", "leader").agg(F.count("*").alias("agreeing"))
+        pairs = pairs.groupBy("node").agg(F.max(best).alias("best")).select("node", "best.leader")
+    return pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+
+
+def _with_links(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``members`` in whose sketch value both ends of a link meet."""
+    starts = members.select(F.col("node").alias("a"), "sketch").join(links, "a").select("sketch", F.col("b").alias("node"))
+    met = starts.distinct().join(members.select("node", "sketch"), ["node", "sketch"]).select("sketch").distinct()
+    return members.join(met, "sketch", "left_semi")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -224,9 +235,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.first("sketches").alias("sketches")
     )
     equal = stored(equal, "near-duplicates")
-    members = equal.select("node", F.explode("sketches").alias("sketch"))
-    shared = members.groupBy("sketch").agg(F.min("node").alias("n"), F.max("node").alias("m")).where("n < m")
-    members = stored(members.join(shared.select("sketch"), "sketch").distinct(), "near-duplicates")
+    members = equal.select("node", F.explode("sketches").alias("sketch")).distinct()
+    shared = members.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
+    members = stored(members.join(shared, "sketch"), "near-duplicates")
+    central = members.groupBy("node").agg(F.sum("texts").alias("central"))
+    members = stored(members.drop("texts").join(central, "node"), "near-duplicates")
     texts = docs.select("doc_id", "text").join(
         members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"
     )
@@ -239,17 +252,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     turn = 0
     while True:
         apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # The leaders' runs come first: the last shuffle, by the other text, then spreads
+        # the alignments with one leader over all tasks.
         pairs = (
             _candidates(apart, turn)
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")).hint("shuffle_merge"), "a")
             .select("a", "b", "runs_a", "runs_b")
         )
         new = stored(pairs.mapInArrow(_aligned, "a long, b long"), "near-duplicates")
-        if new.isEmpty():
+        if turn and new.isEmpty():
             break
         links = links.union(new)
         roots = connected_components(links)
+        if turn:
+            members = stored(_with_links(members, new), "near-duplicates")
         turn += 1
 
     counted = links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
