@@ -21,9 +21,6 @@ FEED_DATE_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 TOPIC_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 TOPIC_DATE_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS] Z"
 
-# How normalised dates are written on the topics.
-NORMALIZED_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,8 +46,10 @@ def to_event_time(c) -> Column:
 
 def utc_text(ts) -> Column:
     """Render a timestamp as UTC ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text."""
-    ts = _col(ts)
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), NORMALIZED_PATTERN)
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
+    # A timestamp without zone: no session zone can move it across its summer time.
+    text = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
 
 
 def normalize_created_at(c) -> Column:

@@ -7,6 +7,7 @@ from feedflow.sources.tables import ParquetStore
 FEED_LINES = "status_lines"
 TOPIC_RECORDS = "topic_records"
 WINDOW_LOG = "window_log"
+WINDOW_REVISIONS = "window_revisions"
 
 
 def table_path(data_dir: str, name: str) -> str:

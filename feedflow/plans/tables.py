@@ -8,7 +8,7 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.operators.integrity import (
@@ -17,7 +17,7 @@ from feedflow.operators.integrity import (
     orphan_tweet_authors as dangling_authors,
 )
 from feedflow.operators.windows import flatten_window, latest_counts as newest_revisions, window_counts
-from feedflow.plans.layout import WINDOW_LOG, stored, table_path, transport_path
+from feedflow.plans.layout import WINDOW_LOG, WINDOW_REVISIONS, stored, table_path, transport_path
 from feedflow.plans.topics import first_entities
 from feedflow.schemas import check_table
 from feedflow.session import scratch_dir, use_utc
@@ -265,3 +265,47 @@ def changelog_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("summed").alias("summed_count"),
         F.sum("latest").alias("latest_total"),
     )
+
+
+def changelog_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes whose count is below an earlier write of the same window.
+
+    Such windows were counted anew after a restart that lost its state; for
+    them the largest revision is not the latest. ``earlier_max`` is the largest
+    count written before. Of two writes at one time neither is earlier, and
+    writes without a time are left out.
+    """
+    use_utc(spark)
+    keys = ["topic", "window_start", "window_end"]
+    writes = spark.read.parquet(table_path(data_dir, WINDOW_REVISIONS)).where("written_at is not null")
+    writes = writes.select(*keys, "written_at", "count").distinct()
+    earlier = Window.partitionBy(*keys).orderBy(F.unix_micros("written_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return writes.withColumn("earlier_max", F.max("count").over(earlier)).where("count < earlier_max")
+
+
+def most_retweeted(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` originals with the most distinct retweets, ties to the smaller id.
+
+    Author and text come from the stored original and are null where it was
+    never stored. Only the ``k`` ranked ids are broadcast.
+    """
+    use_utc(spark)
+    store = stored(data_dir)
+    retweets = scan_table(spark, store, "retweet").where("id is not null and original_id is not null")
+    order = [F.desc("retweets"), F.asc("original_id")]
+    top = (
+        retweets.groupBy("original_id")
+        .agg(F.count_distinct("id").alias("retweets"), F.count_distinct("user_id").alias("accounts"))
+        .orderBy(*order)
+        .limit(k)
+    )
+    originals = (
+        scan_table(spark, store, "tweet")
+        .join(F.broadcast(top.select(F.col("original_id").alias("id"))), "id", "left_semi")
+        .groupBy(F.col("id").alias("original_id"))
+        .agg(F.min("user_id").alias("user_id"), F.min("text").alias("text"))
+    )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.join(originals, "original_id", "left").select(
+        "rank", "original_id", "retweets", "accounts", "user_id", "text"
+    )

@@ -62,3 +62,15 @@ def test_topic_dates_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == int(dt.datetime(2020, 3, 2, 10, 7, 30, tzinfo=UTC).timestamp()) * 1_000_000 + 500_000
+
+
+def test_normalised_dates_ignore_summer_time_of_the_session_zone(spark):
+    texts = ["Sun Mar 08 02:30:00 +0000 2020", "Sun Nov 01 06:30:00 +0000 2020", "Sun Nov 01 01:30:00 -0400 2020"]
+    df = spark.createDataFrame([(x,) for x in texts], "c string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r.n for r in df.select(normalize_created_at("c").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2020-03-08 02:30:00.000000", "2020-11-01 06:30:00.000000", "2020-11-01 05:30:00.000000"]
