@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 WINDOW = "15 minutes"
 # Relative error of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
+# Base-2 logarithm of a full sketch's slots; 14 gives a relative error of 0.8%.
+SKETCH_BITS = 14
 
 
 def window_counts(
@@ -68,17 +70,16 @@ def approx_window_counts(
     time_col: str = "created_at",
     id_col: str = "id",
     size: str = WINDOW,
-    rsd: float = APPROX_RSD,
 ) -> DataFrame:
-    """Approximate distinct ids per ``keys`` and window, from fixed-size sketches.
+    """Approximate distinct ids per ``keys`` and window, from sketches.
 
-    An id counts in every window in which any of its records falls. Memory per
-    window is bounded by the sketch size, not by the number of ids.
+    An id counts in every window in which any of its records falls. A sketch
+    grows with its ids up to a fixed size, so windows of a few ids stay small.
     """
     return (
         df.where(F.col(time_col).isNotNull() & F.col(id_col).isNotNull())
         .groupBy(*keys, F.window(time_col, size).alias("window"))
-        .agg(F.approx_count_distinct(id_col, rsd).cast("double").alias("approx_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(id_col, F.lit(SKETCH_BITS))).cast("double").alias("approx_count"))
         .select(
             *keys,
             F.col("window.start").alias("window_start"),

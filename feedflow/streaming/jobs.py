@@ -5,8 +5,8 @@ aggregation keyed by id (``operators.dedup.first_sightings``), so the winner
 is the record with the smallest ``(timestamp, partition, offset)`` even
 within one micro-batch, and later sightings never change a written row.
 The aggregation state, like Spark's own streaming dedup, lasts for the life
-of the query; for large state use the RocksDB store
-(``feedflow.session.use_rocksdb_state``). Invalid records go, with their raw
+of the query, so these jobs set the session's state store to RocksDB, which
+keeps it on disk. Invalid records go, with their raw
 text, to a rejects table written by a second query over the same source.
 """
 
@@ -24,6 +24,7 @@ from feedflow.operators.entities import MESSAGE_COL, entity_columns, invalid, pa
 from feedflow.operators.statuses import parse_lines, rejects, status_columns, statuses
 from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.schemas import MESSAGE_KEYS, RECORD_ID, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
+from feedflow.session import use_rocksdb_state
 from feedflow.sources.feed import read_feed_files, read_feed_lines
 from feedflow.sources.topics import decode_records, publish_stream, read_topic
 from feedflow.streaming.sinks import (
@@ -105,6 +106,7 @@ def ingest(
     row is lost or written twice. The topic name is checked before any query
     starts. Returns the ingest and rejects queries.
     """
+    use_rocksdb_state(spark)
     check_topic(topic)
     parsed = _topic_stream(spark, transport, topic, TOPIC_SCHEMAS[topic], max_files_per_trigger)
     rows = valid(parsed).select(*RECORD_ORDER, *entity_columns(topic))
@@ -147,6 +149,7 @@ def count_stream(
     micro-batch appends the revised count of every window it changed to
     ``changelog``; ``latest_counts`` reads it back as current counts.
     """
+    use_rocksdb_state(spark)
     check_topic(topic)
     parsed = _topic_stream(spark, transport, topic, MESSAGE_KEYS, max_files_per_trigger)
     rows = valid(parsed).select(
@@ -188,6 +191,7 @@ def feed_window_counts_stream(
     the windows whose count changed to ``changelog``, partitioned by topic
     (one changelog per topic).
     """
+    use_rocksdb_state(spark)
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
     sightings = routing.entity_sightings(statuses(parse_lines(lines, STATUS_KEYS)))
     firsts = first_sightings(sightings, ["topic", "id"], FEED_ORDER, ["created_at"])
@@ -287,6 +291,7 @@ def dedup_stream(
     repeats that arrive within the delay and keeps state bounded; which
     sighting wins within one micro-batch is then left to Spark.
     """
+    use_rocksdb_state(spark)
     m = F.col(MESSAGE_COL)
     rows = valid_stream(spark, transport, topic).select(
         m["id"].alias("id"),
@@ -337,6 +342,7 @@ def window_counts_watermark_stream(
     rows older than the watermark are dropped, so state stays bounded. Suited
     to topics whose entities arrive close to their creation time.
     """
+    use_rocksdb_state(spark)
     m = F.col(MESSAGE_COL)
     rows = valid_stream(spark, transport, topic).select(
         m["id"].alias("id"), to_event_time(m["created_at"]).alias("created_at")
