@@ -6,12 +6,15 @@ and keeps them in the order of the text, so two texts agree in it if they share
 runs in the same order. Texts that agree in a sketch are candidates; an
 alignment within the band that the similarity allows decides.
 
-Equal texts are merged first. Among the texts of one sketch value, a few leaders
-are compared with all others instead of all pairs. The best leader is the most
+Equal texts are merged first. Then each text is compared with one leader of its
+sketch values, which merges the large groups of copies. The best leader is the most
 central text, which shares its sketches with most others: copies that were each
-edited in other places are alike to it rather than to each other. This is repeated
-with more leaders for texts that are still apart. From the second turn on only
-sketch values that gave a link go on, until a turn finds none.
+edited in other places are alike to it rather than to each other.
+
+Texts that then still share a sketch with a text of another class are compared by
+their rarest runs. In any fixed order of all runs, two texts that are alike share one
+near the front of both; with the rarest first, a passage that many texts quote comes
+last and brings none of them together. No pair of such texts that is alike is left out.
 """
 
 from __future__ import annotations
@@ -129,6 +132,12 @@ def _run_sequence(block: TextBlock) -> list[pa.Array]:
     return [pa.array([runs[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())]
 
 
+def _run_labels(block: TextBlock) -> list[pa.Array]:
+    """Each text's labelled runs, which are all different."""
+    runs, offsets = word_runs(words_of(block))
+    return [lists(labelled_runs(runs, offsets).view(np.int64), np.diff(offsets))]
+
+
 def common_in_band(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence with places at most ``band`` apart.
 
@@ -188,35 +197,78 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(linked)) for i in (0, 1)], ["a", "b"])
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each sketch value's texts (a) with its leaders (b) of other classes.
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """One pair for each text (a): that with the leader (b) it shares most sketches with.
 
-    A sketch value's texts fall into ``2**turn`` random parts; the most and the least
-    central text of each part lead. The first turn keeps one pair for each text: that
-    with the leader it agrees with in most sketches. This merges nearly all of a large
-    group of copies, so the later turns, which keep every pair, have little left.
+    The most and the least central text of each sketch value lead. This merges
+    nearly all of a large group of copies without comparing them with each other.
     """
-    order = F.struct("central", F.xxhash64("node").alias("rank"), "node", "root")
+    order = F.struct("central", F.xxhash64("node").alias("rank"), "node")
     leaders = (
-        members.groupBy("sketch", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2**turn)).alias("part"))
+        members.groupBy("sketch")
         .agg(F.min(order).alias("first"), F.max(order).alias("last"))
-        .select("sketch", F.explode(F.array("first", "last")).alias("leader"))
-        .select("sketch", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root"))
+        .select("sketch", F.explode(F.array("first.node", "last.node")).alias("leader"))
         .distinct()
     )
-    pairs = members.join(leaders, "sketch").where("root != leader_root")
-    if turn == 0:
-        best = F.struct("agreeing", F.xxhash64("leader").alias("rank"), "leader")
-        pairs = pairs.groupBy("node", "leader").agg(F.count("*").alias("agreeing"))
-        pairs = pairs.groupBy("node").agg(F.max(best).alias("best")).select("node", "best.leader")
-    return pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    best = F.struct("agreeing", F.xxhash64("leader").alias("rank"), "leader")
+    pairs = members.join(leaders, "sketch").where("node != leader")
+    pairs = pairs.groupBy("node", "leader").agg(F.count("*").alias("agreeing"))
+    pairs = pairs.groupBy("node").agg(F.max(best).alias("best"))
+    return pairs.select(F.col("node").alias("a"), F.col("best.leader").alias("b")).distinct()
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts align.
+
+    The runs of b come first: the last shuffle, by a, then spreads the alignments
+    with one leader over all tasks.
+    """
+    pairs = (
+        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")).hint("shuffle_merge"), "a")
+        .select("a", "b", "runs_a", "runs_b")
+    )
+    return stored(pairs.mapInArrow(_aligned, "a long, b long"), "near-duplicates")
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
 
+def _pairs_by_rare_runs(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that may be alike, if each shares a
+    sketch with some text of another class.
 
-def _with_links(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Those of ``members`` in whose sketch value both ends of a link meet."""
-    starts = members.select(F.col("node").alias("a"), "sketch").join(links, "a").select("sketch", F.col("b").alias("node"))
-    met = starts.distinct().join(members.select("node", "sketch"), ["node", "sketch"]).select("sketch").distinct()
-    return members.join(met, "sketch", "left_semi")
+    Texts of m and n runs are alike only if they have ``SIMILARITY * (m + n) /
+    (1 + SIMILARITY)`` runs in common. The first of these in the order of all runs
+    has the others behind it in both texts, so it stands near the front. Runs that
+    only one class has come first of all and make no pair.
+    """
+    mixed_values = members.groupBy("sketch").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    apart = members.join(mixed_values.select("sketch"), "sketch", "left_semi").select("node", "root").distinct()
+    texts = docs.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("version"), "text").join(apart, "node")
+    labels = StructType([StructField("labels", ArrayType(LongType()))])
+    texts = stored(map_blocks(texts, _run_labels, labels, ["node", "root", "version"]), "near-duplicates")
+    runs = texts.select("node", "root", "version", F.size("labels").alias("size"), F.explode("labels").alias("run"))
+    shared = runs.groupBy("run").agg(F.count("*").alias("texts"), F.min("root").alias("a"), F.max("root").alias("b"))
+    common = (
+        runs.join(shared.where("a != b").select("run", "texts"), "run")
+        .groupBy("node", "root", "version", "size")
+        .agg(F.sort_array(F.collect_set(F.struct("texts", "run"))).alias("common"))
+    )
+    # ``rest`` is the number of the text's runs from this one on.
+    front = common.select("node", "root", "size", F.size("common").alias("count"), F.posexplode("common"))
+    front = front.select("node", "root", "size", (F.col("count") - F.col("pos")).alias("rest"), "col.run")
+    front = stored(front.where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-6), "near-duplicates")
+    short = front.where(F.col("rest") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6)
+    long, short = (side.select("run", F.struct("size", "node", "root", "rest").alias(name)) for side, name in ((front, "x"), (short, "y")))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    pairs = long.join(short, "run").where(
+        (F.col("x.root") != F.col("y.root"))
+        & (F.struct("x.size", "x.node") > F.struct("y.size", "y.node"))
+        & (F.least("x.rest", "y.rest") >= needed)
+    )
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -246,28 +298,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     runs = StructType([StructField("runs", BinaryType())])
     texts = stored(map_blocks(texts, _run_sequence, runs, ["doc_id"]), "near-duplicates")
 
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    turn = 0
-    while True:
-        apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # The leaders' runs come first: the last shuffle, by the other text, then spreads
-        # the alignments with one leader over all tasks.
-        pairs = (
-            _candidates(apart, turn)
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")).hint("shuffle_merge"), "a")
-            .select("a", "b", "runs_a", "runs_b")
-        )
-        new = stored(pairs.mapInArrow(_aligned, "a long, b long"), "near-duplicates")
-        if turn and new.isEmpty():
-            break
+    links = _linked(_pairs_with_leaders(members), texts)
+    roots = connected_components(links)
+    new = _linked(_pairs_by_rare_runs(docs, _with_roots(members, roots)), texts)
+    if not new.isEmpty():
         links = links.union(new)
         roots = connected_components(links)
-        if turn:
-            members = stored(_with_links(members, new), "near-duplicates")
-        turn += 1
 
     counted = links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
     nodes = equal.join(roots, "node", "left").join(counted, "node", "left")

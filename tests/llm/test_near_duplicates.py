@@ -8,7 +8,7 @@ import numpy as np
 
 from feedflow.llm.blocks import word_hashes
 from feedflow.llm.components import connected_components
-from feedflow.llm.near_duplicates import common_in_band, near_duplicate_classes, without_near_duplicates
+from feedflow.llm.near_duplicates import common_in_band, near_duplicate_classes, similarity, without_near_duplicates
 
 
 def longest_common(a, b, band=10**9):
@@ -73,6 +73,22 @@ def test_classes_are_those_of_all_pairs(spark):
     assert near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_copies_are_found_among_many_texts_with_one_passage(spark):
+    rng = random.Random(9)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = prose(160)
+    docs = []
+    for _ in range(400):
+        own = prose(40)
+        docs += [" ".join([*passage, *own]), " ".join([*passage, *own[:20], *prose(20)])]
+    known = [runs(text) for text in docs]
+    assert all(similarity(a, b) for a, b in zip(known[::2], known[1::2], strict=True))
+    assert not any(similarity(known[0], other) for other in known[2:])
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()}
+    assert found == {i: i // 2 * 2 for i in range(len(docs))}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
