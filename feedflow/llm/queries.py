@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm.blocks import read_table
+from feedflow.llm.blocks import read_table, stored
+from feedflow.llm.collocations import mine_phrases
 from feedflow.llm.decontamination import find_leaks
 from feedflow.llm.line_templates import drop_recurring_lines
 from feedflow.llm.near_duplicates import near_duplicate_classes
@@ -21,6 +22,7 @@ from feedflow.llm.page_text import extract_text
 from feedflow.llm.personal_data import KINDS, find_personal_data
 from feedflow.llm.quality import score_quality
 from feedflow.llm.url_filter import Rule, judge_urls
+from feedflow.llm.vector_codes import compress_vectors
 
 
 #: File of the byte-level tokenizer in the folder that TOKENIZER_DIR names.
@@ -157,3 +159,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(F.col("pattern_spans")), 256).alias("base_sha256"),
         _listed(F.concat("pattern_spans", "model_spans")).alias("spans"),
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of 16 codebook entries.
+
+    Returns vec_id, code (two hex digits a part), error, label_error (the errors
+    of all vectors with the same label) and codebooks_sha256.
+    """
+    codes = compress_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    rows = stored(codes.rows.select("vec_id", "label", "code", "error"), "vector-codes")
+    errors = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codes.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents.
+
+    Returns lang, rank, phrase, a, l, r, n and score.
+    """
+    found = mine_phrases(read_table(spark, data_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
