@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedflow.llm.blocks import read_table, stored
 from feedflow.llm.collocations import mine_phrases
 from feedflow.llm.decontamination import find_leaks
+from feedflow.llm.language_model import score_texts
 from feedflow.llm.line_templates import drop_recurring_lines
 from feedflow.llm.near_duplicates import near_duplicate_classes
 from feedflow.llm.neighbours import nearest_neighbours
@@ -186,3 +187,14 @@ def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = mine_phrases(read_table(spark, data_dir, "documents"))
     return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from nine tenths of them.
+
+    Returns doc_id, held_out (a tenth, by id), n_tokens, n_known, train_tokens,
+    base_score (by word counts alone) and score.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
