@@ -30,7 +30,7 @@ GAPS = PIECE_ENDS | byte_set(" \t")
 NO_LANGUAGE = "und"
 
 #: Texts come in batches of so many bytes, within which equal words and suffixes are combined.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 10 << 20
 #: A task sorts about so many suffixes at once.
 ROUTE_SUFFIXES = 1 << 20
 #: Very common words are more than one in so many of all; there are at most as many of them.
