@@ -24,6 +24,7 @@ from feedflow.operators.statuses import (
     rejects,
     statuses,
 )
+from feedflow.operators.whole_messages import route_whole_lines
 from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.plans.layout import feed_path
 from feedflow.schemas import (
@@ -57,16 +58,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- jobs ---------------------------------------------------------------
 
 
-def split_feed(lines: DataFrame, transport) -> None:
+def split_feed(lines: DataFrame, transport, all_fields: bool = False) -> None:
     """Split feed lines into topic messages and publish them.
 
+    Messages carry the fields that the topics' schemas know, or with ``all_fields``
+    everything the feed has, unchanged but for the normalised dates.
+
     Each message carries headers naming its feed line. Lines that are not
     statuses go, with their raw text, to the ``feed_rejects`` topic, so the
     split never stops on bad input. One pass over the lines feeds all four
     topics.
     """
-    routed = routing.with_provenance(routing.route_lines(parse_lines(lines)))
-    publish(routed, transport)
+    routed = route_whole_lines(lines) if all_fields else routing.route_lines(parse_lines(lines))
+    publish(routing.with_provenance(routed), transport)
 
 
 def published_messages(spark: SparkSession, transport, topics=TOPICS) -> DataFrame:
@@ -229,6 +233,14 @@ def split_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_messages(spark, transport)
 
 
+def split_feed_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``split_feed_messages``, with every field of each status in its messages."""
+    lines = _lines(spark, data_dir)
+    transport = f"{scratch_dir(spark, 'split-all-fields')}/topics"
+    split_feed(lines, transport, all_fields=True)
+    return published_messages(spark, transport)
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the split's messages once to an empty transport; records read
     back per topic."""

@@ -22,6 +22,7 @@ from feedflow.operators import routing
 from feedflow.operators.dedup import dedup_by_id, first_sightings, new_in_batch
 from feedflow.operators.entities import MESSAGE_COL, entity_columns, invalid, parse_records, valid
 from feedflow.operators.statuses import parse_lines, rejects, status_columns, statuses
+from feedflow.operators.whole_messages import route_whole_lines
 from feedflow.operators.windows import flatten_window, window_counts
 from feedflow.schemas import MESSAGE_KEYS, RECORD_ID, STATUS_KEYS, STATUS_VIEW, TABLE_COLUMNS, TOPIC_SCHEMAS, check_topic
 from feedflow.session import use_rocksdb_state
@@ -221,16 +222,17 @@ def split_feed_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     raw_files: bool = False,
+    all_fields: bool = False,
 ) -> StreamingQuery:
-    """Split feed files into topic messages as they arrive.
+    """Split feed files into topic messages as they arrive, as ``split_feed`` does.
 
     Stateless: each micro-batch routes its lines and publishes them, rejects
     included (to the ``feed_rejects`` topic). On the file transport each line
     is published once, even across restarts.
     """
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
-    routed = routing.with_provenance(routing.route_lines(parse_lines(lines)))
-    return publish_stream(routed, transport, checkpoint, _trigger(trigger))
+    routed = route_whole_lines(lines) if all_fields else routing.route_lines(parse_lines(lines))
+    return publish_stream(routing.with_provenance(routed), transport, checkpoint, _trigger(trigger))
 
 
 def read_statuses_stream(
