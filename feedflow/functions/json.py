@@ -60,24 +60,90 @@ def _is_whole(text: Column) -> Column:
     Decodes with a schema of no real fields, so every value is skipped and no
     field can have the wrong type.
     """
+    return _reads(_wrapped(text))
+
+
+def _reads(text: Column) -> Column:
     schema = StructType([StructField(_CORRUPT_FIELD, StringType(), True)])
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT_FIELD}
-    return F.from_json(_wrapped(text), schema, options)[_CORRUPT_FIELD].isNull()
+    return F.from_json(text, schema, options)[_CORRUPT_FIELD].isNull()
+
+
+def _keeps_brackets(text: Column) -> Column:
+    """Whether the text can't close the array it is decoded in and open another.
+
+    ``{"id":1}],"x":[2`` can. As the value of a field it is broken JSON, while a whole
+    object is not. Only texts with a closing bracket before a comma are decoded again.
+    """
+    return ~text.rlike(r"\][ \t\n\r]*,") | _reads(F.concat(F.lit('{"v":'), text, F.lit("}")))
+
+
+# Fields whose text is a number by design. They are passed on, never stored, and
+# checking their type would mean a second look at every record.
+DIGIT_TEXTS = ("id_str", "timestamp_ms")
+# Text that a value of another type would leave in a string field.
+_NO_STRING = r"(?s)^(?:true|false|-?\d[\d.eE+-]*|\[.*\]|\{.*\})$"
+
+
+def _string_fields(schema: StructType, path: str = "$") -> list[str]:
+    found = []
+    for field in schema.fields:
+        if isinstance(field.dataType, StructType):
+            found += _string_fields(field.dataType, f"{path}.{field.name}")
+        elif isinstance(field.dataType, StringType) and field.name not in DIGIT_TEXTS:
+            found.append(f"{path}.{field.name}")
+    return found
+
+
+def _only_strings(record: Column, schema: StructType, text: Column) -> Column:
+    """``record`` with null in string fields where the JSON ``text`` has another type.
+
+    Spark's reader gives such a value as its text. Only records with a text that could
+    come from one are looked at again, as a variant, which knows the type of each value.
+    """
+    paths = _string_fields(schema)
+    if not paths:
+        return record
+    whole = F.try_parse_json(text)
+
+    def value(path: str) -> Column:
+        out = record
+        for name in path.split(".")[1:]:
+            out = out[name]
+        return out
+
+    def checked(within: StructType, path: str) -> Column:
+        fields = []
+        for field in within.fields:
+            at = f"{path}.{field.name}"
+            if isinstance(field.dataType, StructType):
+                fields.append(checked(field.dataType, at).alias(field.name))
+            elif at in paths:
+                kind = F.schema_of_variant(F.try_variant_get(whole, at, "variant"))
+                mistyped = value(at).rlike(_NO_STRING) & (kind != "STRING")
+                fields.append(F.when(~F.coalesce(mistyped, F.lit(False)), value(at)).alias(field.name))
+            else:
+                fields.append(value(at).alias(field.name))
+        return F.when(value(path).isNotNull(), F.struct(*fields))
+
+    doubtful = F.exists(F.array(*map(value, paths)), lambda text: text.rlike(_NO_STRING))
+    return F.when(doubtful, checked(schema, "$")).otherwise(record)
 
 
 def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> DataFrame:
     """``df`` with the JSON of column ``text`` decoded into the struct ``into``.
 
     The column ``_valid`` says whether the text is one strict JSON object with
-    an integer ``id`` and nothing before or after it but white space. A text
-    that itself closes the array it is decoded in, such as ``{"id":1}],"x":[2``,
-    is the one exception: it passes although it is no JSON.
+    an integer ``id`` and nothing before or after it but white space. A field that
+    should be text and has another type is null, like any other mistyped field.
 
     The decode is passed through a one-element generator: a plain column would
     be decoded again in every later filter and field. A field of the wrong type
     marks a valid record as corrupt too, so marked records (a small share) have
     their syntax checked once more.
     """
+    # Of a name repeated in one object the last value counts, in a variant too.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wide = StructType(
         [
             StructField("v", ArrayType(schema)),
@@ -94,9 +160,10 @@ def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> Data
         & record["id"].isNotNull()
         & parts["_end"].isNotNull()
         & (parts[_CORRUPT_FIELD].isNull() | _is_whole(F.col(text)))
+        & _keeps_brackets(F.col(text))
     )
     return df.select("*", F.explode(F.array(decoded)).alias(_PARTS_COL)).select(
-        *df.columns, record.alias(into), F.coalesce(valid, F.lit(False)).alias(VALID_COL)
+        *df.columns, _only_strings(record, schema, F.col(text)).alias(into), F.coalesce(valid, F.lit(False)).alias(VALID_COL)
     )
 
 

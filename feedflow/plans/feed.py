@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.dates import parse_feed_date
 from feedflow.operators import routing
+from feedflow.operators.components import connected_components
 from feedflow.operators.dedup import first_by
 from feedflow.operators.entities import stamp_inserted_at
 from feedflow.operators.statuses import (
@@ -36,13 +37,17 @@ from feedflow.schemas import (
     ORIGINAL_VIEW,
     ORIGINAL_VIEW_FIELDS,
     RECORD_ID,
+    REPLY_FIELDS,
+    REPLY_VIEW,
     STATUS_KEYS,
     STATUS_VIEW,
     TABLE_COLUMNS,
+    TAGGED_FIELDS,
+    TAGGED_VIEW,
     TOPICS,
     check_topic,
 )
-from feedflow.session import scratch_dir, use_utc
+from feedflow.session import scratch_dir, stored, use_utc
 from feedflow.sources.feed import read_feed_lines
 from feedflow.sources.tables import ParquetStore, write_table
 from feedflow.sources.topics import header_value, publish, read_topics
@@ -135,6 +140,16 @@ def backfill(
         rejects(parse_lines(lines, RECORD_ID)).write.mode("append").parquet(rejects_to)
 
 
+def statuses_of(lines: DataFrame, rejects_to: str) -> DataFrame:
+    """The statuses of the feed; other lines are appended, as they are, to ``rejects_to``.
+
+    The rejects come from a scan of their own that decodes no more than the id.
+    """
+    rejects(parse_lines(lines, RECORD_ID)).write.mode("append").parquet(rejects_to)
+    found, _ = decode_statuses(lines, STATUS_VIEW)
+    return found
+
+
 def feed_window_counts_of(lines: DataFrame) -> DataFrame:
     """New entities per topic and 15-minute window, from feed lines.
 
@@ -165,13 +180,57 @@ def topic_message_counts_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def reply_threads_of(lines: DataFrame) -> DataFrame:
+    """``id, thread_id``: each original of the feed with the least id of its conversation.
+
+    Replies connect two ids, in either direction and over any number of steps, even if
+    the answered status never appears; all sightings of an original count. An original
+    without replies is its own conversation.
+    """
+    original = routing.original_of(REPLY_FIELDS)
+    replies = statuses(parse_lines(lines, REPLY_VIEW)).select(original["id"].alias("id"), original["in_reply_to_status_id"].alias("to"))
+    replies = stored(replies.where("id is not null").distinct(), "replies")
+    roots = connected_components(replies.where(F.col("to").isNotNull()).toDF("a", "b"))
+    threads = replies.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left")
+    return threads.select("id", F.coalesce("root", "id").alias("thread_id"))
+
+
+def hashtags(original) -> "F.Column":
+    """The distinct hashtags of an original, in lower case.
+
+    A truncated original has its full list in ``extended_tweet``. What isn't an object
+    with a non-empty ``text`` string in a list is left out.
+    """
+    full = original["extended_tweet"]
+    found = F.when(full.isNotNull(), full["entities"]["hashtags"]).otherwise(original["entities"]["hashtags"])
+    texts = F.transform(F.try_variant_get(found, "$", "array<variant>"), lambda tag: F.try_variant_get(tag, "$.text", "variant"))
+    texts = F.filter(texts, lambda text: F.schema_of_variant(text) == "STRING")
+    names = F.transform(texts, lambda text: F.lower(F.variant_get(text, "$", "string")))
+    return F.array_distinct(F.filter(names, lambda name: name != ""))
+
+
+def hashtag_trends_of(lines: DataFrame) -> DataFrame:
+    """New originals that carry each hashtag, per 15-minute window of their creation.
+
+    An original counts once, with the hashtags and date of its first sighting.
+    """
+    original = routing.original_of(TAGGED_FIELDS)
+    found = statuses(parse_lines(lines, TAGGED_VIEW)).select(
+        *FEED_ORDER, original["id"].alias("id"), parse_feed_date(original["created_at"]).alias("created_at"), hashtags(original).alias("tags")
+    )
+    first = first_by(found.where(F.col("id").isNotNull()), ["id"], FEED_ORDER)
+    tagged = first.select("id", "created_at", F.explode("tags").alias("hashtag"))
+    counts = flatten_window(window_counts(tagged, keys=["hashtag"]), keys=["hashtag"])
+    return counts.select("hashtag", "window_start", "window_end", F.col("count").alias("tweets"))
+
+
 # --- queries over a data folder ------------------------------------------
 
 
 def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed line decoded as one status; non-status lines left out."""
-    found, _ = decode_statuses(_lines(spark, data_dir), STATUS_VIEW)
-    return found
+    """Every feed line decoded as one status; the others go to a rejects table."""
+    lines = _lines(spark, data_dir)
+    return statuses_of(lines, f"{scratch_dir(spark, 'read-statuses')}/{FEED_REJECTS_TOPIC}")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +311,16 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
 
 
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every original of the feed with its conversation."""
+    return reply_threads_of(_lines(spark, data_dir))
+
+
+def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New originals per hashtag and 15-minute window."""
+    return hashtag_trends_of(_lines(spark, data_dir))
+
+
 def _backfill_query(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     out = scratch_dir(spark, f"backfill-{topic}")

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedflow.operators.entities import MESSAGE_COL, parse_records, valid
 from feedflow.operators.integrity import (
     first_inserted,
     orphan_retweet_originals as dangling_originals,
@@ -19,7 +20,7 @@ from feedflow.operators.integrity import (
 from feedflow.operators.windows import flatten_window, latest_counts as newest_revisions, window_counts
 from feedflow.plans.layout import WINDOW_LOG, WINDOW_REVISIONS, stored, table_path, transport_path
 from feedflow.plans.topics import first_entities
-from feedflow.schemas import check_table
+from feedflow.schemas import TOPIC_SCHEMAS, check_table, narrow
 from feedflow.session import scratch_dir, use_utc
 from feedflow.sources.tables import ParquetStore, read_table as scan_table, write_table
 from feedflow.sources.topics import read_topic
@@ -105,6 +106,28 @@ def merge_new_rows(spark: SparkSession, new_rows: DataFrame, store: ParquetStore
     return added
 
 
+COUNTERS = ("retweet_count", "favorite_count")
+
+
+def refresh_counters(spark: SparkSession, records: DataFrame, store, target, table: str = "tweet") -> None:
+    """Write ``table`` of ``store`` to ``target`` with each counter at the largest value seen.
+
+    Ingest freezes counters at the first sighting; here every valid record of the topic
+    counts. Largest values need no order and stay the same when taken again, so late or
+    repeated records and second runs do no harm. Rows keep their other columns; rows
+    without an id and repeated rows stay. Records are reduced to one row an id first.
+    """
+    schema = narrow(TOPIC_SCHEMAS[check_table(table)], ["id", *COUNTERS])
+    message = valid(parse_records(records, schema)).select(f"{MESSAGE_COL}.*")
+    seen = message.groupBy("id").agg(*[F.max(name).alias(f"_{name}") for name in COUNTERS])
+    rows = scan_table(spark, store, table)
+    # Rows without an id match nothing; in the join they would all go to one task.
+    matched = rows.where(F.col("id").isNotNull()).join(seen, "id", "left")
+    fresh = {name: F.greatest(name, f"_{name}") for name in COUNTERS}
+    fresh_rows = matched.select(*[fresh.get(name, F.col(name)).alias(name) for name in rows.columns])
+    write_table(fresh_rows.unionByName(rows.where(F.col("id").isNull())), target, table, mode="errorifexists")
+
+
 # --- queries over a data folder ------------------------------------------
 
 
@@ -203,6 +226,14 @@ def upsert_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target.location("tweet_copy"))
 
 
+def refresh_tweet_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tweet table with counters brought up to date from the tweet topic."""
+    use_utc(spark)
+    target = ParquetStore(scratch_dir(spark, "refresh-counters"))
+    refresh_counters(spark, read_topic(spark, transport_path(data_dir), "tweet"), stored(data_dir), target)
+    return spark.read.parquet(target.location("tweet"))
+
+
 # --- stored-table audits -----------------------------------------------------
 
 

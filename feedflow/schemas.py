@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # The three message topics, in the order the feed split emits them.
@@ -150,6 +151,18 @@ AUTHOR_MESSAGE = narrow(STATUS, ["id", "user"])
 # What the originals view reads, on the status and its embedded original.
 ORIGINAL_VIEW_FIELDS = ("created_at", "id", "text", "retweet_count", "user")
 ORIGINAL_VIEW = narrow(STATUS, _both("created_at", "id", "text", "retweet_count", "user.id"))
+# What links a status, or its embedded original, to the one it replies to.
+REPLY_FIELDS = ("id", "in_reply_to_status_id")
+REPLY_VIEW = narrow(STATUS, _both(*REPLY_FIELDS))
+
+# Hashtags as they are: lists may hold anything, so their types are checked later.
+_TAGS = StructType(_fields(("hashtags", VariantType())))
+_TAGGED = StructType(
+    _fields(("id", _L), ("created_at", _S), ("entities", _TAGS), ("extended_tweet", StructType(_fields(("entities", _TAGS)))))
+)
+TAGGED_FIELDS = tuple(_TAGGED.fieldNames())
+TAGGED_VIEW = StructType(list(_TAGGED.fields) + _fields(("retweeted_status", _TAGGED)))
+
 # What each entity table built from the feed reads.
 ENTITY_VIEWS = {
     "users": AUTHOR_MESSAGE,

@@ -115,7 +115,7 @@ def ingest(
     firsts = first_sightings(rows, ["id"], RECORD_ORDER, payload)
     columns = TABLE_COLUMNS[topic]
     kinds = {field.name: field.dataType for field in rows.schema} | {"inserted_at": TimestampType()}
-    declare_table(spark, table, StructType([StructField(name, kinds[name]) for name in columns]))
+    declare_table(spark, table, StructType([StructField(name, kinds[name]) for name in columns]), checkpoint=f"{checkpoint}/entities")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = new_in_batch(batch, ["id"]).withColumnRenamed("batch_time", "inserted_at")
@@ -159,7 +159,7 @@ def count_stream(
         to_event_time(F.col(f"{MESSAGE_COL}.created_at")).alias("created_at"),
     )
     firsts = first_sightings(rows, ["id"], RECORD_ORDER, ["created_at"])
-    declare_changelog(spark, changelog)
+    declare_changelog(spark, changelog, checkpoint=f"{checkpoint}/counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         delta = flatten_window(window_counts(new_in_batch(batch, ["id"])))
@@ -196,7 +196,7 @@ def feed_window_counts_stream(
     lines = _feed_stream(spark, feed, raw_files, max_files_per_trigger)
     sightings = routing.entity_sightings(statuses(parse_lines(lines, STATUS_KEYS)))
     firsts = first_sightings(sightings, ["topic", "id"], FEED_ORDER, ["created_at"])
-    declare_changelog(spark, changelog, ["topic"])
+    declare_changelog(spark, changelog, ["topic"], checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = new_in_batch(batch, ["topic", "id"])
@@ -258,8 +258,8 @@ def read_statuses_stream(
         write_batch(rejects(parse_lines(batch, RECORD_ID)), rejects_to, batch_id)
 
     found = parse_lines(lines, STATUS_VIEW)
-    declare_table(spark, table, status_columns(found).schema)
-    declare_table(spark, rejects_to, rejects(found).schema)
+    declare_table(spark, table, status_columns(found).schema, checkpoint=checkpoint)
+    declare_table(spark, rejects_to, rejects(found).schema, checkpoint=checkpoint)
 
     return (
         lines.writeStream.foreachBatch(write)
@@ -305,6 +305,7 @@ def dedup_stream(
     )
     if watermark is None:
         firsts = first_sightings(rows, ["id"], RECORD_ORDER, ["user_id", "created_at"])
+        declare_table(spark, out, rows.select("id", *RECORD_ORDER, "user_id", "created_at").schema, checkpoint=checkpoint)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             write_batch(new_in_batch(batch, ["id"]).drop("batch_time"), out, batch_id)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from feedflow.session import path_exists
+
 BATCH_COL = "batch_id"
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -38,12 +40,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def declare_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+def declare_table(
+    spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (), checkpoint: str | None = None
+) -> None:
     """Make the table at ``path`` readable before its first row is written.
 
     An empty file with the table's columns goes to a partition of its own; a
-    table declared earlier is left as it is.
+    table declared earlier is left as it is. A job that goes on from ``checkpoint``
+    has written its table before: if that is missing now, an empty one in its place
+    would hide the loss, so none is made and an error is raised.
     """
+    if checkpoint is not None and path_exists(spark, checkpoint):
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"{checkpoint} goes on writing {path}, which has been moved or deleted")
+        return
     folder = "".join(f"/{name}=__HIVE_DEFAULT_PARTITION__" for name in partition_by) + f"/{BATCH_COL}=-1"
     columns = StructType([field for field in schema if field.name not in partition_by])
     spark.createDataFrame([], columns).coalesce(1).write.mode("ignore").parquet(path.rstrip("/") + folder)
@@ -82,7 +92,7 @@ def stream_to_table(
     restarts from ``checkpoint``.
     """
 
-    declare_table(df.sparkSession, path, df.schema, partition_by)
+    declare_table(df.sparkSession, path, df.schema, partition_by, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id, partition_by)
@@ -101,11 +111,11 @@ def stream_to_table(
 SNAPSHOT_EVERY = 64
 
 
-def declare_changelog(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+def declare_changelog(spark: SparkSession, path: str, keys: Sequence[str] = (), checkpoint: str | None = None) -> None:
     """``declare_table`` for a changelog of window counts, by ``keys`` if given."""
     columns = [("count", LongType()), ("window_start", TimestampType()), ("window_end", TimestampType())]
     columns = [(key, StringType()) for key in keys] + columns
-    declare_table(spark, path, StructType([StructField(*column) for column in columns]), keys)
+    declare_table(spark, path, StructType([StructField(*column) for column in columns]), keys, checkpoint)
 
 
 def snapshot_path(path: str) -> str:

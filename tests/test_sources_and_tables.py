@@ -82,6 +82,33 @@ def test_feed_files_keep_their_names_whatever_the_folder(spark, scratch):
     assert {r["file_name"] for r in read_feed_files(spark, str(folder)).collect()} == {"feed/a.jsonl", "b c.txt"}
 
 
+def test_one_feed_file_is_read_by_many_tasks(spark, scratch):
+    # Made up for the test: lines that hold other separators, and byte-order marks.
+    lines = ["", "\r", "a\u2028b", "x" * 300, "\ufeff", "é\r\nf", "\x00", " "] * 40
+    texts = {
+        "plain": "\n".join(lines) + "\n",
+        "open": "\n".join(lines) + "\nend",
+        "marked": "\ufeff" + "\n".join(lines) + "\n",
+        "marked-open": "\ufeff{}",
+        "empty": "",
+        "blank": "\n",
+    }
+    (Path(scratch) / "feed").mkdir()
+    for name, text in texts.items():
+        (Path(scratch) / "feed" / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        found = read_feed_files(spark, f"{scratch}/feed")
+        assert found.rdd.getNumPartitions() > 20
+        rows = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = [(name, n, line) for name, text in texts.items() for n, line in enumerate(text.removesuffix("\n").split("\n")) if text]
+    assert sorted(map(tuple, rows)) == sorted(want)
+
+
 def test_copy_appends_and_a_second_run_doubles(spark, data_dir, scratch):
     target = ParquetStore(scratch)
     source = stored(data_dir)

@@ -96,6 +96,8 @@ def test_an_empty_topic_gives_empty_tables(spark, scratch):
     assert read_table(spark, f"{scratch}/tweet").columns[:2] == ["id", "text"]
     assert read_table(spark, f"{scratch}/tweet").count() == 0
     assert latest_counts(read_table(spark, f"{scratch}/counts"), keys=()).count() == 0
+    await_all([jobs.dedup_stream(spark, transport, "tweet", f"{scratch}/ids", f"{scratch}/ck3")])
+    assert read_table(spark, f"{scratch}/ids").select("id", "user_id").count() == 0
 
 
 def test_a_lost_changelog_is_an_error(spark, scratch):
@@ -104,6 +106,17 @@ def test_a_lost_changelog_is_an_error(spark, scratch):
         add_to_changelog(delta, f"{scratch}/moved", 5)
 
 
+def test_a_restart_without_its_table_is_an_error(spark, scratch):
+    transport, changelog = f"{scratch}/topics", f"{scratch}/counts"
+    records(spark, "tweet", [_tweet(1, 10, 1)]).write.parquet(transport)
+    await_all(jobs.count_stream(spark, "tweet", transport, changelog, f"{scratch}/rejects", f"{scratch}/log"))
+    records(spark, "tweet", [_tweet(2, 10, 1)], start_offset=9).write.mode("append").parquet(transport)
+    with pytest.raises(FileNotFoundError):
+        jobs.count_stream(spark, "tweet", transport, f"{scratch}/elsewhere", f"{scratch}/rejects", f"{scratch}/log")
+    await_all(jobs.count_stream(spark, "tweet", transport, changelog, f"{scratch}/rejects", f"{scratch}/log"))
+    assert latest_counts(read_table(spark, changelog), keys=()).agg({"count": "sum"}).first()[0] == 2
+
+
 def test_ingest_equals_the_batch_answer(spark, data_dir, scratch):
     from feedflow.plans.layout import transport_path
     from feedflow.sources.topics import read_topic
