@@ -73,9 +73,10 @@ def _keeps_brackets(text: Column) -> Column:
     """Whether the text can't close the array it is decoded in and open another.
 
     ``{"id":1}],"x":[2`` can. As the value of a field it is broken JSON, while a whole
-    object is not. Only texts with a closing bracket before a comma are decoded again.
+    object is not. Only texts whose last bracket opens a list are decoded again, so one
+    that leaves a list open around a closed one is still missed.
     """
-    return ~text.rlike(r"\][ \t\n\r]*,") | _reads(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return ~text.rlike(r"\[[^\]]*$") | _reads(F.concat(F.lit('{"v":'), text, F.lit("}")))
 
 
 # Fields whose text is a number by design. They are passed on, never stored, and
@@ -85,49 +86,34 @@ DIGIT_TEXTS = ("id_str", "timestamp_ms")
 _NO_STRING = r"(?s)^(?:true|false|-?\d[\d.eE+-]*|\[.*\]|\{.*\})$"
 
 
-def _string_fields(schema: StructType, path: str = "$") -> list[str]:
-    found = []
-    for field in schema.fields:
-        if isinstance(field.dataType, StructType):
-            found += _string_fields(field.dataType, f"{path}.{field.name}")
-        elif isinstance(field.dataType, StringType) and field.name not in DIGIT_TEXTS:
-            found.append(f"{path}.{field.name}")
-    return found
-
-
-def _only_strings(record: Column, schema: StructType, text: Column) -> Column:
-    """``record`` with null in string fields where the JSON ``text`` has another type.
+def _only_strings(record: str, schema: StructType, text: str) -> Column | None:
+    """Column ``record`` with null in string fields where the JSON ``text`` has another type.
 
     Spark's reader gives such a value as its text. Only records with a text that could
     come from one are looked at again, as a variant, which knows the type of each value.
+    None if the schema has no such fields. Written as one SQL text, which is built and
+    read much faster than hundreds of column objects.
     """
-    paths = _string_fields(schema)
-    if not paths:
-        return record
-    whole = F.try_parse_json(text)
-
-    def value(path: str) -> Column:
-        out = record
-        for name in path.split(".")[1:]:
-            out = out[name]
-        return out
-
-    def checked(within: StructType, path: str) -> Column:
+    doubts = []
+
+    def checked(within: StructType, value: str, path: str) -> str:
         fields = []
         for field in within.fields:
-            at = f"{path}.{field.name}"
+            own, at = f"{value}.`{field.name}`", f"{path}.{field.name}"
             if isinstance(field.dataType, StructType):
-                fields.append(checked(field.dataType, at).alias(field.name))
-            elif at in paths:
-                kind = F.schema_of_variant(F.try_variant_get(whole, at, "variant"))
-                mistyped = value(at).rlike(_NO_STRING) & (kind != "STRING")
-                fields.append(F.when(~F.coalesce(mistyped, F.lit(False)), value(at)).alias(field.name))
+                new = checked(field.dataType, own, at)
+            elif isinstance(field.dataType, StringType) and field.name not in DIGIT_TEXTS:
+                doubt = f"coalesce({own} rlike r'{_NO_STRING}', false)"
+                doubts.append(doubt)
+                kind = f"schema_of_variant(try_variant_get(try_parse_json(`{text}`), '{at}', 'variant'))"
+                new = f"if({doubt} and coalesce({kind} != 'STRING', false), null, {own})"
             else:
-                fields.append(value(at).alias(field.name))
-        return F.when(value(path).isNotNull(), F.struct(*fields))
+                new = own
+            fields.append(f"'{field.name}', {new}")
+        return f"if({value} is null, null, named_struct({', '.join(fields)}))"
 
-    doubtful = F.exists(F.array(*map(value, paths)), lambda text: text.rlike(_NO_STRING))
-    return F.when(doubtful, checked(schema, "$")).otherwise(record)
+    whole = checked(schema, f"`{record}`", "$")
+    return F.expr(f"if({' or '.join(doubts)}, {whole}, `{record}`)") if doubts else None
 
 
 def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> DataFrame:
@@ -137,8 +123,8 @@ def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> Data
     an integer ``id`` and nothing before or after it but white space. A field that
     should be text and has another type is null, like any other mistyped field.
 
-    The decode is passed through a one-element generator: a plain column would
-    be decoded again in every later filter and field. A field of the wrong type
+    The decode and the check of text fields are passed through one-element generators:
+    plain columns would be worked out again in every later filter and field. A field of the wrong type
     marks a valid record as corrupt too, so marked records (a small share) have
     their syntax checked once more.
     """
@@ -162,9 +148,13 @@ def decode_json(df: DataFrame, text: str, schema: StructType, into: str) -> Data
         & (parts[_CORRUPT_FIELD].isNull() | _is_whole(F.col(text)))
         & _keeps_brackets(F.col(text))
     )
-    return df.select("*", F.explode(F.array(decoded)).alias(_PARTS_COL)).select(
-        *df.columns, _only_strings(record, schema, F.col(text)).alias(into), F.coalesce(valid, F.lit(False)).alias(VALID_COL)
+    found = df.select("*", F.explode(F.array(decoded)).alias(_PARTS_COL)).select(
+        *df.columns, record.alias(into), F.coalesce(valid, F.lit(False)).alias(VALID_COL)
     )
+    typed = _only_strings(into, schema, text)
+    if typed is None:
+        return found
+    return found.select(*df.columns, F.explode(F.array(typed)).alias(into), VALID_COL)
 
 
 def encode_json(c) -> Column:
