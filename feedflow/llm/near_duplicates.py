@@ -14,7 +14,9 @@ edited in other places are alike to it rather than to each other.
 Texts that then still share a sketch with a text of another class are compared by
 their rarest runs. In any fixed order of all runs, two texts that are alike share one
 near the front of both; with the rarest first, a passage that many texts quote comes
-last and brings none of them together. No pair of such texts that is alike is left out.
+last and brings none of them together. Where many texts share such a run, small groups
+of them are compared first, which merges most of a large class; then all texts that are
+still in different classes. No pair of such texts that is alike is left in two classes.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ SIMILARITY = 0.8
 #: all sketches miss them once in 100,000 times.
 SKETCHES = 16
 SKETCH_RUNS = 3
+#: Texts that share a run with more than ``CROWDED_RUN`` others are first compared
+#: in groups of about ``GROUP_TEXTS``, dealt anew in each turn.
+CROWDED_RUN = 64
+GROUP_TEXTS = 48
+GROUP_TURNS = 2
 
 _TAKEN = np.uint64(2**64 - 1)
 _SKETCHED = StructType(
@@ -235,9 +242,9 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_by_rare_runs(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes that may be alike, if each shares a
-    sketch with some text of another class.
+def _front_runs(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rarest runs of each text that shares a sketch with a text of another class:
+    ``node``, ``size``, ``run`` and ``rest``, the number of its runs from this one on.
 
     Texts of m and n runs are alike only if they have ``SIMILARITY * (m + n) /
     (1 + SIMILARITY)`` runs in common. The first of these in the order of all runs
@@ -246,29 +253,59 @@ def _pairs_by_rare_runs(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     mixed_values = members.groupBy("sketch").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
     apart = members.join(mixed_values.select("sketch"), "sketch", "left_semi").select("node", "root").distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("version"), "text").join(apart, "node")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(apart, "node")
+    texts = texts.withColumn("version", F.xxhash64("node", "text"))
     labels = StructType([StructField("labels", ArrayType(LongType()))])
-    texts = stored(map_blocks(texts, _run_labels, labels, ["node", "root", "version"]), "near-duplicates")
-    runs = texts.select("node", "root", "version", F.size("labels").alias("size"), F.explode("labels").alias("run"))
+    texts = stored(map_blocks(texts, _run_labels, labels, ["version", "node", "root"]), "near-duplicates")
+    runs = texts.select("version", "root", F.explode("labels").alias("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("texts"), F.min("root").alias("a"), F.max("root").alias("b"))
     common = (
-        runs.join(shared.where("a != b").select("run", "texts"), "run")
-        .groupBy("node", "root", "version", "size")
+        runs.select("version", "run")
+        .join(shared.where("a != b").select("run", "texts"), "run")
+        .groupBy("version")
         .agg(F.sort_array(F.collect_set(F.struct("texts", "run"))).alias("common"))
+        .join(texts.select("version", "node", F.size("labels").alias("size")).distinct(), "version")
     )
-    # ``rest`` is the number of the text's runs from this one on.
-    front = common.select("node", "root", "size", F.size("common").alias("count"), F.posexplode("common"))
-    front = front.select("node", "root", "size", (F.col("count") - F.col("pos")).alias("rest"), "col.run")
-    front = stored(front.where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-6), "near-duplicates")
-    short = front.where(F.col("rest") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6)
-    long, short = (side.select("run", F.struct("size", "node", "root", "rest").alias(name)) for side, name in ((front, "x"), (short, "y")))
+    front = common.select("node", "size", F.size("common").alias("count"), F.posexplode("common"))
+    front = front.select("node", "size", (F.col("count") - F.col("pos")).alias("rest"), "col.run")
+    return stored(front.where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-6), "near-duplicates")
+
+
+def _meeting(front: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of a text of ``front`` and one of ``others`` that have the same ``keys``,
+    are of different classes and may be alike by what is left of their runs."""
+    columns = ("size", "node", "root", "rest")
+    x = front.select(*keys, F.struct(*columns).alias("x"))
+    y = others.select(*keys, F.struct(*columns).alias("y"))
     needed = SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - 1e-6
-    pairs = long.join(short, "run").where(
-        (F.col("x.root") != F.col("y.root"))
-        & (F.struct("x.size", "x.node") > F.struct("y.size", "y.node"))
-        & (F.least("x.rest", "y.rest") >= needed)
-    )
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = x.join(y, keys).where((F.col("x.root") != F.col("y.root")) & (F.least("x.rest", "y.rest") >= needed))
+    a, b = F.col("x.node"), F.col("y.node")
+    return pairs.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+
+
+def _pairs_in_groups(front: DataFrame, turn: int) -> DataFrame:
+    """Pairs within small groups of the texts that share a crowded run.
+
+    A few comparisons a text merge nearly all of a large class whose texts are alike
+    only here and there. The groups are others in each turn.
+    """
+    crowded = front.groupBy("run").agg(F.count("*").alias("texts")).where(F.col("texts") > CROWDED_RUN)
+    group = F.pmod(F.xxhash64("node", "run", F.lit(turn)), F.ceil(F.col("texts") / GROUP_TEXTS))
+    grouped = front.join(crowded, "run").withColumn("group", group)
+    return _meeting(grouped, grouped, ["run", "group"])
+
+
+def _pairs_between_classes(front: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that share a run near their fronts.
+
+    At least one of two such texts is outside the largest class of the run, so the
+    texts of that class are never compared with each other.
+    """
+    sizes = front.groupBy("run", "root").agg(F.count("*").alias("texts"))
+    largest = sizes.groupBy("run").agg(F.max(F.struct("texts", "root")).alias("largest"), F.count("*").alias("classes"))
+    mixed_runs = largest.where("classes > 1").select("run", F.col("largest.root").alias("main"))
+    front = front.join(mixed_runs, "run")
+    return _meeting(front, front.where("root != main"), ["run"])
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -300,10 +337,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     links = _linked(_pairs_with_leaders(members), texts)
     roots = connected_components(links)
-    new = _linked(_pairs_by_rare_runs(docs, _with_roots(members, roots)), texts)
-    if not new.isEmpty():
-        links = links.union(new)
-        roots = connected_components(links)
+    front = _front_runs(docs, _with_roots(members, roots))
+    for turn in range(GROUP_TURNS + 1):
+        apart = _with_roots(front, roots)
+        pairs = _pairs_in_groups(apart, turn) if turn < GROUP_TURNS else _pairs_between_classes(apart)
+        new = _linked(pairs, texts)
+        if not new.isEmpty():
+            links = links.union(new)
+            roots = connected_components(links)
 
     counted = links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
     nodes = equal.join(roots, "node", "left").join(counted, "node", "left")
