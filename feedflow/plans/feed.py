@@ -8,7 +8,7 @@ smallest ``(file_name, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions.dates import parse_feed_date
@@ -34,6 +34,7 @@ from feedflow.schemas import (
     ENTITY_ORIGINAL_FIELDS,
     ENTITY_VIEWS,
     FEED_REJECTS_TOPIC,
+    FOLLOWER_VIEW,
     ORIGINAL_VIEW,
     ORIGINAL_VIEW_FIELDS,
     RECORD_ID,
@@ -378,6 +379,34 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lateness_of(_lines(spark, data_dir))
 
 
+def follower_growth_of(lines: DataFrame) -> DataFrame:
+    """Followers of each account at the end of each UTC day it was seen, and the change.
+
+    A status shows its author and, if it is a retweet, the original's author, both as
+    they were when the status was created. The day's latest sighting counts, the largest
+    of several at that time; ``change`` is null on an account's first day. Each account's
+    sightings are reduced to one row a day before they are shuffled.
+    """
+    use_utc(lines.sparkSession)
+    s = F.col(STATUS_COL)
+    shown = statuses(parse_lines(lines, FOLLOWER_VIEW)).select(
+        parse_feed_date(s["created_at"]).alias("seen_at"),
+        F.explode(F.array(s["user"], s["retweeted_status"]["user"])).alias("user"),
+    )
+    shown = shown.where("seen_at is not null and user.id is not null and user.followers_count is not null")
+    daily = shown.groupBy(F.col("user.id").alias("user_id"), F.to_date("seen_at").alias("day")).agg(
+        F.max(F.struct("seen_at", "user.followers_count")).alias("last")
+    )
+    followers = F.col("last.followers_count")
+    before = F.lag(followers).over(Window.partitionBy("user_id").orderBy("day"))
+    return daily.select("user_id", "day", followers.alias("followers"), (followers - before).alias("change"))
+
+
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's followers from day to day, from all its sightings in the feed."""
+    return follower_growth_of(_lines(spark, data_dir))
+
+
 def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected feed lines per feed file and reason, to find the sources of junk."""
     from feedflow.functions.json import reject_reason

@@ -151,6 +151,8 @@ AUTHOR_MESSAGE = narrow(STATUS, ["id", "user"])
 # What the originals view reads, on the status and its embedded original.
 ORIGINAL_VIEW_FIELDS = ("created_at", "id", "text", "retweet_count", "user")
 ORIGINAL_VIEW = narrow(STATUS, _both("created_at", "id", "text", "retweet_count", "user.id"))
+# What a status shows of the follower counts of its author and its original's author.
+FOLLOWER_VIEW = narrow(STATUS, ["created_at", "id", *_both("user.id", "user.followers_count")])
 # What links a status, or its embedded original, to the one it replies to.
 REPLY_FIELDS = ("id", "in_reply_to_status_id")
 REPLY_VIEW = narrow(STATUS, _both(*REPLY_FIELDS))
@@ -210,6 +212,12 @@ TOPIC_SCHEMAS = {
     ),
 }
 
+# The part of a message that links a retweet to its original.
+LINK_VIEWS = {
+    "tweet": narrow(TOPIC_SCHEMAS["tweet"], ["id", "user"]),
+    "retweet": narrow(TOPIC_SCHEMAS["retweet"], ["id", "user", "retweeted_status"]),
+}
+
 # Columns of the entity tables, in table order.
 _TS = TimestampType()
 TABLE_SCHEMAS = {

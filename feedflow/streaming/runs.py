@@ -15,7 +15,7 @@ from feedflow.operators.windows import latest_counts
 from feedflow.plans.feed import published_messages
 from feedflow.plans.layout import feed_path, transport_path
 from feedflow.session import scratch_dir, use_utc
-from feedflow.streaming import jobs
+from feedflow.streaming import jobs, links
 from feedflow.streaming.sinks import await_all, read_table
 
 
@@ -146,3 +146,11 @@ def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{out}/retweet_records"
     await_all([jobs.stream_valid_records(spark, transport_path(data_dir), "retweet", table, f"{out}/checkpoint")])
     return read_table(spark, table).select("partition", "offset", "id", F.col("created_at"))
+
+
+def link_retweets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every retweet record with its original, if that came within an hour of it."""
+    out = _scratch(spark, "link-retweets")
+    transport = transport_path(data_dir)
+    await_all([links.link_retweets(spark, transport, f"{out}/links", f"{out}/checkpoint")])
+    return links.linked_retweets(spark, transport, f"{out}/links")
