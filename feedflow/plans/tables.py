@@ -160,7 +160,7 @@ def copy_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored retweet table read as 8 ranges of id; every row once."""
+    """The stored retweet table read in parallel, by ranges of id from a database; every row once."""
     use_utc(spark)
     return scan_table(spark, stored(data_dir), "retweet", partition_on="id", num_partitions=8)
 

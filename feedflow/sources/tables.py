@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -44,16 +43,11 @@ def read_table(
 ) -> DataFrame:
     """Scan a whole table.
 
-    With ``partition_on``, the scan is split into ``num_partitions`` ranges of
-    that numeric column between its smallest and largest value. Every row is
-    read exactly once: rows with a null key, or a key outside the bounds, fall
-    into the first or last range.
-
-    - JDBC: one query per range, run in parallel, instead of one connection
-      reading the whole table. Bounds come from a min/max query on the server.
-    - Parquet: the scan is already split by file and row group; the rows are
-      then range-partitioned on the column so each task holds one key range
-      (a key too common for one range spills into the next).
+    Parquet is read in parallel by file and row group, without a shuffle. A database
+    is read over one connection unless ``partition_on`` names a numeric column: then
+    ``num_partitions`` queries run in parallel, each for a range of it between the
+    smallest and largest value, which a query on the server finds. Every row is read
+    exactly once: rows with a null key fall into the first range.
     """
     if isinstance(store, JdbcStore):
         if partition_on is None:
@@ -71,15 +65,7 @@ def read_table(
             numPartitions=num_partitions,
             properties=store.properties,
         )
-    df = spark.read.parquet(store.location(name))
-    if partition_on is None:
-        return df
-    # The row's position in the scan breaks ties, so the rows of one very
-    # common key, copies included, can spread over neighbouring ranges instead
-    # of filling one task; positions are fixed by the input splits, so a
-    # retried task sees the same ones.
-    tie = F.monotonically_increasing_id()
-    return df.repartitionByRange(num_partitions, F.col(partition_on).asc_nulls_first(), tie)
+    return spark.read.parquet(store.location(name))
 
 
 def write_table(df: DataFrame, store, name: str, mode: str = "append") -> None:

@@ -139,7 +139,7 @@ def test_unknown_table_is_rejected_before_any_query(spark, data_dir, scratch):
 def test_range_split_read_returns_every_row_once(spark, data_dir):
     split = read_table(spark, stored(data_dir), "retweet", partition_on="id", num_partitions=8)
     plain = read_table(spark, stored(data_dir), "retweet")
-    assert split.rdd.getNumPartitions() <= 8
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
 
