@@ -209,7 +209,9 @@ def test_preview_shows_a_stream_on_the_console(spark, scratch, capsys):
     q = preview(stream, checkpoint=f"{scratch}/ck")
     q.awaitTermination()
     assert q.exception() is None
-    assert preview(stream.sparkSession.range(1)) is None
+    assert sum(p["sink"]["numOutputRows"] for p in q.recentProgress) == 1
+    assert preview(spark.createDataFrame([("a made-up row " * 5,)], "shown string")) is None
+    assert "a made-up row " * 5 in capsys.readouterr().out
 
 
 def test_stamped_rows_share_one_time_inside_the_run(spark, data_dir):
@@ -276,9 +278,11 @@ def test_preview_shows_running_aggregates_in_complete_mode(spark, scratch):
     stream = read_topic(spark, f"{scratch}/topics", "tweet", streaming=True).selectExpr(
         "offset AS id", "timestamp AS created_at"
     )
-    q = preview(window_counts(stream), mode="complete", checkpoint=f"{scratch}/ck")
+    q = preview(window_counts(stream), mode="complete", sink="memory", name="running_counts", checkpoint=f"{scratch}/ck")
     q.awaitTermination()
-    assert q.exception() is None
+    shown = [tuple(r) for r in spark.table("running_counts").collect()]
+    stored = spark.read.parquet(f"{scratch}/topics").selectExpr("offset AS id", "timestamp AS created_at")
+    assert shown and sorted(shown) == sorted(tuple(r) for r in window_counts(stored).collect())
 
 
 def test_batch_dedup_needs_an_order_and_keeps_the_first(spark):
