@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from feedflow.llm.neighbours import nearest_neighbours
+from feedflow.llm.neighbours import _packed_queries, nearest, nearest_neighbours
 from feedflow.llm.queries import nearest_vectors
 
 
@@ -53,3 +53,19 @@ def test_ties_odd_vectors_and_small_tables(spark):
     few = spark.createDataFrame(rows[:4] + rows[-3:], schema)
     assert collected(nearest_neighbours(few, "vec_id < 2")) == brute_force(exact[:4], lambda i: i < 2)
     assert nearest_neighbours(few.limit(0), "vec_id < 2").count() == 0
+
+
+def test_a_query_goes_once_to_each_part_with_all_its_leaves(spark):
+    queries = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, vector array<double>").coalesce(1)
+    bounds = np.array([0, 200, 400])
+    rows = _packed_queries(queries, bounds, lambda point: [*range(int(point[0]), 200), 399]).collect()
+    assert [(r.part, len(r.query_ids) // 8) for r in rows] == [(0, 50), (1, 50)]
+    visits = np.frombuffer(rows[0].query_leaves, bool).reshape(50, 200)
+    assert (visits == (np.arange(200) >= np.arange(50)[:, None])).all()
+
+
+def test_only_wanted_vectors_are_compared():
+    points, ids = np.arange(6.0)[:, None], np.arange(6)
+    wanted = np.array([[True, False, False, True, True, True], [False] * 6])
+    query, at, far = nearest(ids[:2], points[:2], ids, points, 2, wanted)
+    assert query.tolist() == [0, 0] and at.tolist() == [3, 4] and far.tolist() == [3, 4]
