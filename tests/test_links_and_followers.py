@@ -59,6 +59,17 @@ def test_links_do_not_depend_on_micro_batches(spark, scratch):
     assert streamed and len(streamed) == len(set(streamed)) and set(streamed) <= missed
 
 
+def test_a_popular_original_gives_one_row_a_retweet(spark, scratch):
+    """Its topic has a record of it for each retweet; the messages are made up for the test."""
+    tweets = records(spark, "tweet", [{"id": 7, "user": {"id": 70 + i}} for i in range(40)], 0, 0, START)
+    retweets = records(spark, "retweet", [{"id": i, "retweeted_status": {"id": 7}} for i in range(40)], 0, 0, START)
+    tweets.union(retweets).write.parquet(f"{scratch}/popular")
+    link_retweets(spark, f"{scratch}/popular", f"{scratch}/popular-links", f"{scratch}/popular-state").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/popular-links").count() == 40
+    found = linked_retweets(spark, f"{scratch}/popular", f"{scratch}/popular-links").collect()
+    assert len(found) == 40 and {(r.linked, r.original_user_id) for r in found} == {(True, 70)}
+
+
 def test_followers_by_day(spark):
     def seen(sid, created, uid, followers, original=None):
         return status(sid, created, user(uid, followers_count=followers), original)
